@@ -96,3 +96,18 @@ def round_half_even(col: Column, places: int) -> Column:
     """
     scale = float(10**places)
     return F.rint(col * F.lit(scale)) / F.lit(scale)
+
+
+def small_frame(spark, rows, schema: str):
+    """A DataFrame from a few driver-side rows (a fitted summary), with NumPy scalars made plain
+    and NaN turned into null."""
+    import math
+
+    def plain(v):
+        if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+            v = v.item()
+        if isinstance(v, float) and math.isnan(v):
+            return None
+        return v
+
+    return spark.createDataFrame([tuple(plain(v) for v in r) for r in rows], schema)

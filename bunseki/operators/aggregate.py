@@ -57,7 +57,7 @@ def group_aggregate(df: DataFrame, by: Sequence[str], values: Sequence[str],
         for v in values:
             med = exact_quantiles(rows, value(rows, v), [0.5], by=list(by), name="_q").select(
                 *by, F.col("_q")[0].alias(f"{v}_median"))
-            out = out.join(med, [out[k].eqNullSafe(med[k]) for k in by], "left").drop(*[med[k] for k in by])
+            out = out.join(med, list(by), "left")
     ordered = [k for k in by] + [f"{v}_{f}" for v in values for f in funcs]
     return out.select(*[c(n) for n in ordered])
 

@@ -205,7 +205,7 @@ def kde(df: DataFrame, column: str, by: str, grid: int = 200) -> DataFrame:
     require_columns(df, [column, by])
     rows = df.select(c(by).alias(by), value(df, column).alias("_x")).filter(
         c(by).isNotNull() & F.col("_x").isNotNull())
-    total = rows.agg(F.count(F.lit(1)).alias("_N"))
+    total = rows.agg(F.count(F.lit(1)).alias("_total"))
     stats = (rows.groupBy(by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"),
                                   F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
              .filter(F.col("_n") >= 2).crossJoin(F.broadcast(total))
@@ -217,9 +217,9 @@ def kde(df: DataFrame, column: str, by: str, grid: int = 200) -> DataFrame:
     values = rows.groupBy(by, "_x").agg(F.count(F.lit(1)).alias("_w"))
     z = (F.col("x") - F.col("_x")) / F.col("_h")
     contrib = F.col("_w") * F.exp(-0.5 * z * z)
-    norm = (F.col("_n") / F.col("_N")) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
+    norm = (F.col("_n") / F.col("_total")) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
     points = broadcast_if_small(points)
-    return (values.join(points, by).groupBy(by, "point", "x", "_n", "_N", "_h").agg(F.sum(contrib).alias("_k"))
+    return (values.join(points, by).groupBy(by, "point", "x", "_n", "_total", "_h").agg(F.sum(contrib).alias("_k"))
             .select(by, "point", "x", (norm * F.col("_k")).alias("density")))
 
 

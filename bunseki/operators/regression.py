@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bunseki.functions.columns import small_frame
 from bunseki.functions import dist
 from bunseki.functions.columns import c, complete_rows, require_columns, value
 from bunseki.functions.moments import Moments, moments
@@ -127,7 +128,7 @@ COEF_SCHEMA = ("term string, estimate double, std_error double, t double, p doub
 
 def ols_coefficients(fit: OlsFit) -> DataFrame:
     spark = fit.rows.sparkSession
-    return spark.createDataFrame(coefficient_rows(spark, fit), COEF_SCHEMA)
+    return small_frame(spark, coefficient_rows(spark, fit), COEF_SCHEMA)
 
 
 def fit_stats(spark, fit: OlsFit) -> dict:
@@ -146,7 +147,7 @@ def fit_stats(spark, fit: OlsFit) -> dict:
 def ols_fit_stats(fit: OlsFit) -> DataFrame:
     spark = fit.rows.sparkSession
     s = fit_stats(spark, fit)
-    return spark.createDataFrame([tuple(s.values())], "n bigint, k int, r2 double, adj_r2 double, rmse double, "
+    return small_frame(spark, [tuple(s.values())], "n bigint, k int, r2 double, adj_r2 double, rmse double, "
                                  "mae double, f double, f_p double, loglik double, aic double, bic double")
 
 
@@ -154,7 +155,7 @@ def ols_simple(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: n, slope, intercept, in-sample R², RMSE and MAE; needs 3 complete rows."""
     fit = ols(df, [x], y, min_rows=3)
     spark = df.sparkSession
-    return spark.createDataFrame([(fit.n, float(fit.coef[1]), float(fit.coef[0]), fit.r2,
+    return small_frame(spark, [(fit.n, float(fit.coef[1]), float(fit.coef[0]), fit.r2,
                                    math.sqrt(fit.sse / fit.n), fit.mae)],
                                  "n bigint, slope double, intercept double, r2 double, rmse double, mae double")
 
@@ -195,7 +196,7 @@ def vif(df: DataFrame, xs: Sequence[str]) -> DataFrame:
         vu = float(uncentred[i])
         band = "low" if vu < 5 else "moderate" if vu < 10 else "high"
         rows.append((n, float(centred[i]), vu, band))
-    return df.sparkSession.createDataFrame(rows, "variable string, vif double, vif_uncentered double, band string")
+    return small_frame(df.sparkSession, rows, "variable string, vif double, vif_uncentered double, band string")
 
 
 def standardized_coefficients(fit: OlsFit) -> DataFrame:
@@ -204,7 +205,7 @@ def standardized_coefficients(fit: OlsFit) -> DataFrame:
             for i, x in enumerate(fit.xs)]
     order = sorted(range(len(rows)), key=lambda i: (-abs(rows[i][3]), i))
     rank = {j: r + 1 for r, j in enumerate(order)}
-    return fit.rows.sparkSession.createDataFrame([(*rows[i], rank[i]) for i in range(len(rows))],
+    return small_frame(fit.rows.sparkSession, [(*rows[i], rank[i]) for i in range(len(rows))],
                                                  "variable string, coefficient double, sd_x double, "
                                                  "standardized double, rank int")
 
@@ -233,7 +234,7 @@ def ols_cross_validate(df: DataFrame, xs: Sequence[str], y: str, order_by: Seque
     spark = df.sparkSession
     schema = "fold int, n_test bigint, r2 double, mean_r2 double, sd_r2 double"
     if f < 2:
-        return spark.createDataFrame([], schema)
+        return small_frame(spark, [], schema)
     base, extra = divmod(n, f)
     big = extra * (base + 1)
     pos = with_position(rows, [c(o) for o in order_by], name="_pos")
@@ -266,7 +267,7 @@ def ols_cross_validate(df: DataFrame, xs: Sequence[str], y: str, order_by: Seque
     vals = np.array([s[2] for s in scores if s[2] is not None], dtype=float)
     mean_r2 = float(vals.mean()) if len(vals) else None
     sd_r2 = float(vals.std()) if len(vals) else None
-    return spark.createDataFrame([(k_, nh, r2, mean_r2, sd_r2) for k_, nh, r2 in scores], schema)
+    return small_frame(spark, [(k_, nh, r2, mean_r2, sd_r2) for k_, nh, r2 in scores], schema)
 
 
 @dataclass
@@ -311,7 +312,7 @@ def conjoint_table(cf: ConjointFit) -> DataFrame:
     spark = cf.fit.rows.sparkSession
     s = cf.stats
     rows = [(*r, s["r2"], s["f"], s["f_p"], s["aic"], s["bic"]) for r in coefficient_rows(spark, cf.fit)]
-    return spark.createDataFrame(rows, COEF_SCHEMA + ", r2 double, f double, f_p double, aic double, bic double")
+    return small_frame(spark, rows, COEF_SCHEMA + ", r2 double, f double, f_p double, aic double, bic double")
 
 
 def part_worths(cf: ConjointFit) -> DataFrame:
@@ -323,7 +324,7 @@ def part_worths(cf: ConjointFit) -> DataFrame:
         order = sorted(utils, key=lambda u: (-u[1], u[0]))
         for r, (lv, u, base) in enumerate(order, start=1):
             rows.append((a, lv, u, r, base))
-    return cf.fit.rows.sparkSession.createDataFrame(
+    return small_frame(cf.fit.rows.sparkSession, 
         rows, "attribute string, level string, utility double, rank int, baseline boolean")
 
 

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bunseki.functions.columns import small_frame
 from bunseki.functions.columns import c, require_columns
 from bunseki.functions.stopwords import ENGLISH_STOP_WORDS
 
@@ -139,7 +140,7 @@ def lda_topics(fit: TopicFit, top_terms: int = 10) -> DataFrame:
     for r in desc:
         for rank, (idx, wgt) in enumerate(zip(r["termIndices"], r["termWeights"]), start=1):
             rows.append((int(r["topic"]), rank, fit.vocab[idx], float(wgt)))
-    return spark.createDataFrame(rows, "topic int, rank int, term string, weight double")
+    return small_frame(spark, rows, "topic int, rank int, term string, weight double")
 
 
 def document_topics(fit: TopicFit) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunseki.functions.columns import small_frame
 from bunseki.functions.columns import c, complete_rows, require_columns, value
 from bunseki.functions.ranking import with_position
 
@@ -113,7 +114,7 @@ def tree_importance(fit: TreeModelFit) -> DataFrame:
     order = sorted(range(len(fit.features)), key=lambda i: (-imp[i], i))
     rank = {j: r + 1 for r, j in enumerate(order)}
     rows = [(f, float(imp[i]), rank[i]) for i, f in enumerate(fit.features)]
-    return fit.train.sparkSession.createDataFrame(rows, "feature string, importance double, rank int")
+    return small_frame(fit.train.sparkSession, rows, "feature string, importance double, rank int")
 
 
 def _walk(node, features: Sequence[str], depth: int, parent, out: list, classes: int | None):
@@ -148,7 +149,7 @@ def tree_rules(fit: TreeModelFit) -> DataFrame:
         pred = 0 if counts[0] >= counts[1] else 1
         rows.append((n["node_id"], n["parent"], n["depth"], n["feature"], n["threshold"], n["samples"],
                      counts[0], counts[1], float(gini), pred))
-    return fit.train.sparkSession.createDataFrame(
+    return small_frame(fit.train.sparkSession, 
         rows, "node_id int, parent int, depth int, feature string, threshold double, samples bigint, "
               "count_0 bigint, count_1 bigint, impurity double, prediction bigint")
 
@@ -212,7 +213,7 @@ def boosted_nodes(fit: TreeModelFit, tree_index: int | None = None, max_depth: i
             total_gain = n["gain"] * n["samples"] if n["gain"] is not None else None
             rows.append((t, n["node_id"], n["parent"], n["depth"], n["feature"], n["threshold"], total_gain,
                          n["samples"], n["prediction"] if leaf else None, float(weights[t])))
-    return fit.train.sparkSession.createDataFrame(
+    return small_frame(fit.train.sparkSession, 
         rows, "tree int, node_id int, parent int, depth int, feature string, threshold double, gain double, "
               "count bigint, leaf_value double, tree_weight double")
 
@@ -220,7 +221,7 @@ def boosted_nodes(fit: TreeModelFit, tree_index: int | None = None, max_depth: i
 def boosted_importance(fit: TreeModelFit) -> DataFrame:
     """Total split gain (impurity decrease × rows) and number of splits per feature, not normalised."""
     nodes = boosted_nodes(fit)
-    feats = fit.train.sparkSession.createDataFrame([(f, i) for i, f in enumerate(fit.features)], "feature string, _o int")
+    feats = small_frame(fit.train.sparkSession, [(f, i) for i, f in enumerate(fit.features)], "feature string, _o int")
     agg = nodes.filter(F.col("feature").isNotNull()).groupBy("feature").agg(
         F.sum("gain").alias("gain"), F.count(F.lit(1)).alias("splits"))
     return (feats.join(agg, "feature", "left").select(
@@ -242,7 +243,7 @@ def learning_curve(fit: TreeModelFit, classification: bool = True) -> DataFrame:
         tr = [math.sqrt(x) for x in tr]
         te = [math.sqrt(x) for x in te]
     rows = [(i + 1, float(a), float(b)) for i, (a, b) in enumerate(zip(tr, te))]
-    return fit.train.sparkSession.createDataFrame(rows, "round int, train_loss double, test_loss double")
+    return small_frame(fit.train.sparkSession, rows, "round int, train_loss double, test_loss double")
 
 
 def cross_validate_tree(df: DataFrame, features: Sequence[str], target: str, key: str, max_depth: int = 4,
@@ -259,10 +260,10 @@ def cross_validate_tree(df: DataFrame, features: Sequence[str], target: str, key
     try:
         sizes = data.groupBy("label").count().collect()
         if not sizes:
-            return spark.createDataFrame([], schema)
+            return small_frame(spark, [], schema)
         f = min(max_folds, min(r["count"] for r in sizes))
         if f < 2:
-            return spark.createDataFrame([], schema)
+            return small_frame(spark, [], schema)
         ranked = with_position(data, [F.col("label"), c(key)], name="_pos")
         start = ranked.groupBy("label").agg(F.min("_pos").alias("_start"))
         folded = ranked.join(F.broadcast(start), "label").withColumn(
@@ -280,7 +281,7 @@ def cross_validate_tree(df: DataFrame, features: Sequence[str], target: str, key
     finally:
         data.unpersist()
     acc = np.array([s[2] for s in scores])
-    return spark.createDataFrame([(k, n, a, float(acc.mean()), float(acc.std())) for k, n, a in scores], schema)
+    return small_frame(spark, [(k, n, a, float(acc.mean()), float(acc.std())) for k, n, a in scores], schema)
 
 
 def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -324,9 +325,12 @@ def classification_report(df: DataFrame, actual: str, predicted: str) -> DataFra
                   (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"))
     acc = F.col("_tp") / F.col("n")
     summary = tot.select(F.inline(F.array(
-        F.struct(F.lit("accuracy").alias("class"), acc.alias("precision"), acc.alias("recall"), acc.alias("f1"),
+        F.struct(F.lit("accuracy").alias("class"), acc.cast("double").alias("precision"),
+                 acc.cast("double").alias("recall"), acc.cast("double").alias("f1"),
                  F.col("n").alias("support")),
-        F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("n")),
-        F.struct(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"), F.col("n")))))
+        F.struct(F.lit("macro avg").alias("class"), F.col("mp").alias("precision"), F.col("mr").alias("recall"),
+                 F.col("mf").alias("f1"), F.col("n").alias("support")),
+        F.struct(F.lit("weighted avg").alias("class"), F.col("wp").alias("precision"), F.col("wr").alias("recall"),
+                 F.col("wf").alias("f1"), F.col("n").alias("support")))))
     return per.select("class", "precision", "recall", "f1", F.col("support").cast("long")).unionByName(
         summary.select("class", "precision", "recall", "f1", F.col("support").cast("long")))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunseki.functions.columns import small_frame
 from bunseki.functions.columns import missing
 from bunseki.operators import clean
 from bunseki.plans.common import export_csv, table
@@ -66,7 +67,7 @@ def apply_recipe(df: DataFrame, steps: Sequence[dict]) -> tuple[DataFrame, DataF
         audit.append((i, op, json.dumps(params, ensure_ascii=False, default=str), rows_in, rows_out,
                       rows_in - rows_out, filled))
         cur, rows_in = nxt, rows_out
-    audit_df = spark.createDataFrame(audit, "step int, operation string, parameters string, rows_in bigint, "
+    audit_df = small_frame(spark, audit, "step int, operation string, parameters string, rows_in bigint, "
                                             "rows_out bigint, removed bigint, filled bigint")
     return cur, audit_df
 

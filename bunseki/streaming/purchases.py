@@ -67,7 +67,7 @@ DELTA_SCHEMA = ("transaction_id string, recorded_at timestamp_ntz, sign int, day
 STATE_SCHEMA = "recorded_at timestamp_ntz, day date, store string, quantity long, sales long"
 
 
-def _contribution(key: tuple, state: GroupState, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _contribution(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per transaction: emit −old and +new when a newer good row arrives; forget it after the watermark."""
     if state.hasTimedOut:
         state.remove()
@@ -103,7 +103,9 @@ def _sales_batch(root: str):
 def start_daily_sales(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain (day, store) sales of current transaction versions under ``root``."""
     good = stream.filter(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull())
-    deltas = (good.withWatermark("purchased_at", WATERMARK).groupBy("transaction_id")
+    # Watermarks need a zoned timestamp; the wall-clock purchase time is read in the session zone.
+    good = good.withColumn("event_time", F.col("purchased_at").cast("timestamp"))
+    deltas = (good.withWatermark("event_time", WATERMARK).groupBy("transaction_id")
               .applyInPandasWithState(_contribution, DELTA_SCHEMA, STATE_SCHEMA, "append",
                                       GroupStateTimeout.EventTimeTimeout))
     writer = deltas.writeStream.foreachBatch(_sales_batch(root)).option("checkpointLocation", checkpoint)
