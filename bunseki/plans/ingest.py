@@ -44,3 +44,40 @@ def validate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = spark.read.parquet(f"{data_dir.rstrip('/')}/trial_measurements.parquet")
     return check(trial, required=["subject_id", "arm", "after_score", "dose"],
                  numeric=["before_score", "after_score", "arm"], categorical=["arm", "site"])
+
+
+# DuckDB statements of the same results.
+
+PURCHASE_LOG_INGEST_SQL = """
+SELECT transaction_id, customer_id, purchased_at, recorded_at, store, product_category, product_name, quantity,
+       unit_price, total_amount, payment_method
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY recorded_at DESC) AS rn
+      FROM purchase_log WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL)
+WHERE rn = 1
+"""
+
+DAILY_STORE_SALES_SQL = "WITH c AS (" + PURCHASE_LOG_INGEST_SQL + """)
+SELECT CAST(purchased_at AS DATE) AS day, store, count(*) AS transactions,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity, CAST(sum(total_amount) AS BIGINT) AS sales
+FROM c GROUP BY 1, 2
+"""
+
+SURVEY_INGEST_SQL = """
+SELECT DISTINCT * FROM survey_responses
+WHERE NOT (coalesce(q1_satisfaction NOT BETWEEN 1 AND 5, false) OR coalesce(q2_quality NOT BETWEEN 1 AND 5, false)
+        OR coalesce(q3_price NOT BETWEEN 1 AND 5, false) OR coalesce(q4_service NOT BETWEEN 1 AND 5, false)
+        OR coalesce(q5_recommendation NOT BETWEEN 1 AND 5, false) OR coalesce(nps_score NOT BETWEEN 0 AND 10, false))
+"""
+
+WRITE_CSV_SQL = """
+SELECT transaction_id, customer_id, product_name, CAST(quantity AS VARCHAR) AS quantity,
+       CAST(total_amount AS VARCHAR) AS total_amount
+FROM purchase_log
+"""
+
+VALIDATE_TABLE_SQL = """
+SELECT * FROM (VALUES ('not_empty', NULL, (SELECT count(*) > 0 FROM trial_measurements)),
+    ('exists', 'subject_id', true), ('exists', 'arm', true), ('exists', 'after_score', true),
+    ('exists', 'dose', false), ('numeric', 'before_score', true), ('numeric', 'after_score', true),
+    ('numeric', 'arm', false), ('categorical', 'arm', true), ('categorical', 'site', true)) t("check", "column", passed)
+"""

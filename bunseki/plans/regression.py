@@ -74,3 +74,17 @@ def conjoint_part_worths(spark: SparkSession, data_dir: str) -> DataFrame:
 def conjoint_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative importance of each attribute."""
     return regression.importance(regression.part_worths(_conjoint(spark, data_dir)))
+
+
+# DuckDB statement of the simple regression.
+
+OLS_SIMPLE_SQL = """
+WITH k AS (SELECT q1_satisfaction::DOUBLE AS x, nps_score::DOUBLE AS y FROM survey_responses
+           WHERE q1_satisfaction IS NOT NULL AND nps_score IS NOT NULL),
+f AS (SELECT count(*) AS n, regr_sxy(y, x) / regr_sxx(y, x) AS slope,
+             avg(y) - regr_sxy(y, x) / regr_sxx(y, x) * avg(x) AS intercept,
+             regr_syy(y, x) AS sst, regr_syy(y, x) - regr_sxy(y, x) * regr_sxy(y, x) / regr_sxx(y, x) AS sse FROM k)
+SELECT f.n, f.slope, f.intercept, 1 - f.sse / f.sst AS r2, sqrt(f.sse / f.n) AS rmse,
+       (SELECT avg(abs(k.y - f.intercept - f.slope * k.x)) FROM k) AS mae
+FROM f
+"""

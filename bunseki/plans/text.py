@@ -55,3 +55,59 @@ def sentiment_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five reviews of each sentiment label by posting time."""
     return text.sentiment_samples(_reviews(spark, data_dir), "text", "sentiment", ["posted_at", "review_id"],
                                   "review_id", 5)
+
+
+# DuckDB statements of the same results.
+
+# Unicode whitespace (the White_Space property) plus U+001C–U+001F, written out for RE2.
+_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+WORD_FREQUENCY_SQL = f"""
+WITH t AS (SELECT review_id, regexp_split_to_array(lower(text), '{_WS}') AS toks FROM review_texts
+           WHERE text IS NOT NULL),
+w AS (SELECT review_id, unnest(toks) AS word, generate_subscripts(toks, 1) AS pos FROM t),
+k AS (SELECT * FROM w WHERE length(word) > 0),
+c AS (SELECT word, count(*) AS cnt, min([review_id, pos]) AS first FROM k GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, first) AS INTEGER) AS rank, word, cnt AS "count",
+       (SELECT count(*) FROM k) AS total_tokens
+FROM c ORDER BY cnt DESC, first LIMIT 50
+"""
+
+LEMMA_FREQUENCY_SQL = """
+WITH p AS (SELECT string_agg(regexp_escape(surface), '|' ORDER BY length(surface) DESC, surface) AS pat
+           FROM (SELECT DISTINCT surface FROM lexicon)),
+t AS (SELECT unnest(regexp_extract_all(r.text, p.pat)) AS surface FROM review_texts r, p WHERE r.text IS NOT NULL),
+c AS (SELECT l.base_form, l.pos, count(*) AS cnt FROM t JOIN lexicon l USING (surface)
+      WHERE l.pos IN ('名詞', '動詞', '形容詞') GROUP BY l.base_form, l.pos)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, base_form, pos) AS INTEGER) AS rank, base_form, pos, cnt AS "count"
+FROM c ORDER BY cnt DESC, base_form, pos LIMIT 50
+"""
+
+
+def _stop_values() -> str:
+    from bunseki.functions.stopwords import ENGLISH_STOP_WORDS
+
+    return ", ".join(f"('{w}')" for w in sorted(ENGLISH_STOP_WORDS))
+
+
+DOCUMENT_TERM_COUNTS_SQL = f"""
+WITH stop AS (SELECT * FROM (VALUES {_stop_values()}) s(term)),
+t AS (SELECT review_id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term
+      FROM review_texts WHERE text IS NOT NULL),
+k AS (SELECT * FROM t WHERE term NOT IN (SELECT term FROM stop)),
+v AS (SELECT term FROM k GROUP BY term ORDER BY count(*) DESC, term LIMIT 100)
+SELECT review_id, term, count(*) AS "count" FROM k WHERE term IN (SELECT term FROM v) GROUP BY review_id, term
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = """
+SELECT sentiment, count(*) AS "count", 100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM review_texts WHERE text IS NOT NULL AND sentiment IS NOT NULL GROUP BY sentiment
+"""
+
+SENTIMENT_SAMPLES_SQL = """
+SELECT sentiment, position, review_id, text FROM (
+    SELECT sentiment, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY posted_at, review_id) AS INTEGER)
+               AS position, review_id, text
+    FROM review_texts WHERE text IS NOT NULL AND sentiment IS NOT NULL)
+WHERE position <= 5
+"""
