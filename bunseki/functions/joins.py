@@ -15,3 +15,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Fewer partitions for a small input to an iterative algorithm.
+
+    Iterative MLlib fits run one job per step; a few large partitions cut the
+    per-task overhead of every step while large inputs keep about
+    ``rows_per_partition`` rows per partition.
+    """
+    import math
+
+    n = df.count()
+    want = max(1, math.ceil(n / rows_per_partition))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df

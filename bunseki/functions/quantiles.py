@@ -44,11 +44,8 @@ def long_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]
     """
     from bunseki.functions.columns import value as value_of
 
-    stacked = None
-    for name in columns:
-        part = df.select(F.lit(name).alias("column"), value_of(df, name).alias("_x"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    stacked = stacked.filter(F.col("_x").isNotNull())
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(n).alias("column"), value_of(df, n).alias("_x"))
+                                           for n in columns]))).filter(F.col("_x").isNotNull())
     if approx:
         return stacked.groupBy("column").agg(
             F.percentile_approx("_x", [float(p) for p in probs], accuracy).alias("quantiles"))

@@ -1,10 +1,11 @@
 """Global positions and running sums without a single-partition window.
 
 A window with no ``partitionBy`` moves every row to one task. Instead the rows
-are range-partitioned on the ordering keys, each bucket is sorted locally, and
-each bucket's first position comes from a tiny table of bucket sizes that is
-broadcast back. The ordering must be a total order (add a unique key to break
-ties) unless tied rows are interchangeable.
+are range-partitioned on the ordering keys (and checkpointed, so every later
+use sees the same buckets), each bucket is numbered locally, and each bucket's
+first position comes from a tiny table of bucket sizes that is broadcast back.
+The ordering must be a total order (add a unique key to break ties) unless
+tied rows are interchangeable.
 """
 
 from __future__ import annotations
@@ -16,9 +17,19 @@ from pyspark.sql import functions as F
 
 
 def _buckets(df: DataFrame, order: Sequence[Column], num_buckets: int | None) -> DataFrame:
+    """Range-partitioned rows tagged with their bucket, written once to the checkpoint folder.
+
+    Spark seeds the range partitioner's sample with the RDD id, so two
+    evaluations of the same plan may cut different ranges. Checkpointing makes
+    the bucket sizes and the rows come from one partitioning, and cuts the
+    lineage so a lost executor does not recompute the input.
+    """
+    from bunseki.session import work_dir
+
     spark = df.sparkSession
+    work_dir(spark)
     n = num_buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
+    return df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",

@@ -63,9 +63,20 @@ def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
 
 
 def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact rows and missing count, HyperLogLog++ estimate of distinct values."""
-    prof = column_profile(df, approx=True, rsd=rsd)
-    return prof.select("column", "rows", "missing", F.col("distinct").cast("double").alias("approx_distinct"))
+    """Per column: exact rows and missing count, HyperLogLog++ estimate of distinct values.
+
+    The columns are stacked as (column, value as text) in one scan, so each
+    group holds one fixed-size sketch; text casts keep distinct values distinct.
+    """
+    fields = df.schema.fields
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), c(f.name).cast("string").alias("v"))
+                                           for f in fields])))
+    sketches = stacked.groupBy("column").agg(F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct"))
+    per = _long_counts(df)
+    return (per.join(sketches, "column", "left")
+            .select("column", F.col("_rows").alias("rows"), F.col("missing").cast("long"),
+                    F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"), "position")
+            .orderBy("position").drop("position"))
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -103,11 +114,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
     cols = list(columns) if columns else [n for n in df.columns if is_numeric(df, n)]
     require_columns(df, cols)
-    stacked = None
-    for n in cols:
-        part = df.select(F.lit(n).alias("column"), value(df, n).alias("_x"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    stacked = stacked.filter(F.col("_x").isNotNull())
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(n).alias("column"), value(df, n).alias("_x"))
+                                           for n in cols]))).filter(F.col("_x").isNotNull())
     moments = stacked.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"), F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("std"),
         F.min("_x").alias("min"), F.max("_x").alias("max"))
@@ -124,10 +132,9 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     """Per column and probability: an actual value within rank error n/accuracy, and the exact count."""
     require_columns(df, columns)
     qs = long_quantiles(df, columns, probs, approx=True, accuracy=accuracy)
-    counts = None
-    for n in columns:
-        part = df.agg(F.lit(n).alias("column"), F.count(value(df, n)).alias("count"))
-        counts = part if counts is None else counts.unionByName(part)
+    counts = df.agg(*[F.count(value(df, n)).alias(f"_c{i}") for i, n in enumerate(columns)]).select(
+        F.inline(F.array(*[F.struct(F.lit(n).alias("column"), F.col(f"_c{i}").alias("count"))
+                           for i, n in enumerate(columns)])))
     return (qs.join(counts, "column")
             .select("column", F.posexplode("quantiles").alias("_i", "value"), "count")
             .select("column", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"),

@@ -16,9 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunseki.functions.columns import small_frame
 from bunseki.functions import dist
-from bunseki.functions.columns import c, complete_rows, require_columns, value
+from bunseki.functions.columns import c, complete_rows, require_columns, small_frame, value
 from bunseki.functions.moments import Moments, moments
 from bunseki.functions.ranking import with_position
 

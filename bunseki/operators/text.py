@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunseki.functions.columns import small_frame
-from bunseki.functions.columns import c, require_columns
+from bunseki.functions.columns import c, require_columns, small_frame
+from bunseki.functions.model_store import fit_or_load
 from bunseki.functions.stopwords import ENGLISH_STOP_WORDS
 
 # Unicode whitespace (Java's White_Space class) plus the separators U+001C–U+001F.
@@ -116,7 +116,7 @@ class TopicFit:
 
 
 def lda(df: DataFrame, id_col: str, text: str, n_topics: int = 5, max_features: int = 100, seed: int = 42,
-        passes: int = 10, stop_words: Sequence[str] | None = None) -> TopicFit:
+        passes: int = 10, stop_words: Sequence[str] | None = None, model_path: str | None = None) -> TopicFit:
     """LDA on the document-term counts: online variational Bayes, ``passes`` full passes, priors 1/k."""
     if not 2 <= n_topics <= 20:
         raise ValueError("n_topics must lie between 2 and 20")
@@ -128,7 +128,7 @@ def lda(df: DataFrame, id_col: str, text: str, n_topics: int = 5, max_features:
         raise ValueError("need at least as many texts as topics")
     est = LDA(k=n_topics, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0,
               docConcentration=[1.0 / n_topics], topicConcentration=1.0 / n_topics, featuresCol="features")
-    model = est.fit(docs)
+    model = fit_or_load(df.sparkSession, model_path, lambda: est.fit(docs), LocalLDAModel)
     return TopicFit(model, vocab, docs, id_col)
 
 
@@ -145,7 +145,11 @@ def lda_topics(fit: TopicFit, top_terms: int = 10) -> DataFrame:
 
 def document_topics(fit: TopicFit) -> DataFrame:
     """Topic mixture and dominant topic (first on ties) per document."""
-    mix = vector_to_array(F.col("topicDistribution"))
+    raw = vector_to_array(F.col("topicDistribution"))
+    k = fit.model.getK()
+    # A document with no vocabulary term carries no evidence: its mixture is uniform.
+    mix = F.when(F.aggregate(raw, F.lit(0.0), lambda a, x: a + x) > 0, raw).otherwise(
+        F.array_repeat(F.lit(1.0 / k), k))
     out = fit.model.transform(fit.docs).select(fit.id_col, mix.alias("mixture"))
     return out.withColumn("dominant_topic", (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int"))
 

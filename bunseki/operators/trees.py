@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
+                                       GBTClassificationModel, GBTClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel,
+                                   GBTRegressor)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunseki.functions.columns import small_frame
-from bunseki.functions.columns import c, complete_rows, require_columns, value
+from bunseki.functions.columns import c, complete_rows, require_columns, small_frame, value
+from bunseki.functions.joins import right_sized
+from bunseki.functions.model_store import fit_or_load
 from bunseki.functions.ranking import with_position
 
 MAX_BINS = 256
@@ -63,7 +66,8 @@ def _split(df: DataFrame, key: str, test_size: float, seed: int) -> tuple[DataFr
 
 
 def tree_classify(df: DataFrame, features: Sequence[str], target: str, key: str, max_depth: int = 4,
-                  min_samples_split: int = 5, test_size: float = 0.2, seed: int = 42) -> TreeModelFit:
+                  min_samples_split: int = 5, test_size: float = 0.2, seed: int = 42,
+                  model_path: str | None = None) -> TreeModelFit:
     """Gini classification tree fitted on the training rows, predicting the held-out rows.
 
     MLlib bins candidate thresholds (``maxBins`` 256 here) and limits child
@@ -72,23 +76,24 @@ def tree_classify(df: DataFrame, features: Sequence[str], target: str, key: str,
     """
     data = _assemble(df, features, target)
     train, test = _split(data, key, test_size, seed)
-    train = train.persist()
+    train = right_sized(train).persist()
     est = DecisionTreeClassifier(maxDepth=max_depth, impurity="gini", maxBins=MAX_BINS,
                                  minInstancesPerNode=max(1, math.ceil(min_samples_split / 2)), seed=seed)
-    model = est.fit(train)
+    model = fit_or_load(df.sparkSession, model_path, lambda: est.fit(train), DecisionTreeClassificationModel)
     pred = model.transform(test)
     return TreeModelFit(model, list(features), target, train, test, pred)
 
 
 def tree_regress(df: DataFrame, features: Sequence[str], target: str, key: str, max_depth: int = 4,
-                 min_samples_split: int = 5, test_size: float = 0.2, seed: int = 42) -> TreeModelFit:
+                 min_samples_split: int = 5, test_size: float = 0.2, seed: int = 42,
+                 model_path: str | None = None) -> TreeModelFit:
     """Squared-error regression tree on the training rows, predicting the held-out rows."""
     data = _assemble(df, features, target)
     train, test = _split(data, key, test_size, seed)
-    train = train.persist()
+    train = right_sized(train).persist()
     est = DecisionTreeRegressor(maxDepth=max_depth, impurity="variance", maxBins=MAX_BINS,
                                 minInstancesPerNode=max(1, math.ceil(min_samples_split / 2)), seed=seed)
-    model = est.fit(train)
+    model = fit_or_load(df.sparkSession, model_path, lambda: est.fit(train), DecisionTreeRegressionModel)
     return TreeModelFit(model, list(features), target, train, test, model.transform(test))
 
 
@@ -156,32 +161,35 @@ def tree_rules(fit: TreeModelFit) -> DataFrame:
 
 def boosted_classify(df: DataFrame, features: Sequence[str], target: str, key: str, n_estimators: int = 100,
                      learning_rate: float = 0.1, max_depth: int = 4, num_leaves: int = 31,
-                     test_size: float = 0.2, seed: int = 42) -> TreeModelFit:
+                     test_size: float = 0.2, seed: int = 42, min_leaf_rows: int = 20,
+                     model_path: str | None = None) -> TreeModelFit:
     """Binary gradient-boosted trees (log loss) on the training rows, scoring the held-out rows.
 
-    Depth is capped at ceil(log2(num_leaves)) so no tree has more leaves than allowed.
+    Depth is capped at ceil(log2(num_leaves)) so no tree has more leaves than
+    allowed, and each leaf keeps at least ``min_leaf_rows`` training rows.
     """
     depth = min(max_depth if max_depth > 0 else 30, math.ceil(math.log2(num_leaves)))
     data = _assemble(df, features, target)
     train, test = _split(data, key, test_size, seed)
-    train = train.persist()
+    train = right_sized(train).persist()
     est = GBTClassifier(maxIter=n_estimators, stepSize=learning_rate, maxDepth=depth, maxBins=MAX_BINS, seed=seed,
-                        lossType="logistic", cacheNodeIds=True)
-    model = est.fit(train)
+                        lossType="logistic", minInstancesPerNode=min_leaf_rows)
+    model = fit_or_load(df.sparkSession, model_path, lambda: est.fit(train), GBTClassificationModel)
     return TreeModelFit(model, list(features), target, train, test, model.transform(test))
 
 
 def boosted_regress(df: DataFrame, features: Sequence[str], target: str, key: str, n_estimators: int = 100,
                     learning_rate: float = 0.1, max_depth: int = 4, num_leaves: int = 31,
-                    test_size: float = 0.2, seed: int = 42) -> TreeModelFit:
+                    test_size: float = 0.2, seed: int = 42, min_leaf_rows: int = 20,
+                    model_path: str | None = None) -> TreeModelFit:
     """Squared-loss gradient-boosted regression trees on the training rows."""
     depth = min(max_depth if max_depth > 0 else 30, math.ceil(math.log2(num_leaves)))
     data = _assemble(df, features, target)
     train, test = _split(data, key, test_size, seed)
-    train = train.persist()
+    train = right_sized(train).persist()
     est = GBTRegressor(maxIter=n_estimators, stepSize=learning_rate, maxDepth=depth, maxBins=MAX_BINS, seed=seed,
-                       lossType="squared", cacheNodeIds=True)
-    model = est.fit(train)
+                       lossType="squared", minInstancesPerNode=min_leaf_rows)
+    model = fit_or_load(df.sparkSession, model_path, lambda: est.fit(train), GBTRegressionModel)
     return TreeModelFit(model, list(features), target, train, test, model.transform(test))
 
 

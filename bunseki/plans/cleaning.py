@@ -68,6 +68,11 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.label_encode(table(spark, data_dir, "survey_responses"), ["gender", "region"])
 
 
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey responses with gender and region as 0/1 level columns, as dummy coding uses them."""
+    return clean.one_hot_encode(table(spark, data_dir, "survey_responses"), ["gender", "region"])
+
+
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member behaviour columns standardised by mean and population deviation."""
     return clean.scale_standard(table(spark, data_dir, "member_profiles"), SCALED)

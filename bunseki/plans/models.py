@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunseki.functions.model_store import model_path
 from bunseki.operators import trees
 from bunseki.plans.common import materialize, table
 from bunseki.plans.purchases import rfm_customers
@@ -22,8 +23,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.train_test_split(_members(spark, data_dir), KEY, 0.2, 42).select(KEY, "split")
 
 
+def _member_file(data_dir):
+    return [f"{data_dir.rstrip('/')}/member_profiles.parquet"]
+
+
 def _classifier(spark, data_dir):
-    return trees.tree_classify(_members(spark, data_dir), FEATURES, "churned", KEY)
+    path = model_path(spark, "churn_tree", _member_file(data_dir), {"features": FEATURES, "depth": 4, "split": 5})
+    return trees.tree_classify(_members(spark, data_dir), FEATURES, "churned", KEY, model_path=path)
 
 
 def tree_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +54,9 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _boosted(spark, data_dir):
-    return trees.boosted_classify(_members(spark, data_dir), FEATURES, "churned", KEY, n_estimators=100)
+    path = model_path(spark, "churn_boosted", _member_file(data_dir), {"features": FEATURES, "rounds": 100})
+    return trees.boosted_classify(_members(spark, data_dir), FEATURES, "churned", KEY, n_estimators=100,
+                                  model_path=path)
 
 
 def boosted_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunseki.functions.columns import small_frame
-from bunseki.functions.columns import missing
+from bunseki.functions.columns import missing, small_frame
 from bunseki.operators import clean
 from bunseki.plans.common import export_csv, table
 from bunseki.session import work_dir

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bunseki.functions.model_store import model_path
 from bunseki.operators import text
 from bunseki.plans.common import table
 
@@ -28,7 +29,10 @@ def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lda(spark, data_dir):
-    return text.lda(_reviews(spark, data_dir), "review_id", "text", n_topics=5, max_features=100, seed=42)
+    path = model_path(spark, "review_topics", [f"{data_dir.rstrip('/')}/review_texts.parquet"],
+                      {"topics": 5, "features": 100, "seed": 42})
+    return text.lda(_reviews(spark, data_dir), "review_id", "text", n_topics=5, max_features=100, seed=42,
+                    model_path=path)
 
 
 def lda_topics(spark: SparkSession, data_dir: str) -> DataFrame:

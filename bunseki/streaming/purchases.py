@@ -88,7 +88,8 @@ def _contribution(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -
     out.append((key[0], latest["recorded_at"], 1, day, latest["store"], 1, qty, int(latest["total_amount"])))
     state.update((latest["recorded_at"], day, latest["store"], qty, int(latest["total_amount"])))
     timeout_ms = int((pd.Timestamp(latest["purchased_at"]) + pd.Timedelta(days=45)).value // 1_000_000)
-    state.setTimeoutTimestamp(timeout_ms)
+    # A row already behind the watermark keeps its state until the watermark next moves.
+    state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=["transaction_id", "recorded_at", "sign", "day", "store", "transactions",
                                      "quantity", "sales"])
 
