@@ -8,21 +8,18 @@ duplicates away, so no row is lost or applied twice.
 
 * ``start_ingest`` upserts the latest good row per transaction into a
   merge-on-read table (``changes``) and quarantines bad rows.
-* ``start_daily_sales`` keeps per-transaction state (``applyInPandasWithState``)
-  so a correction retracts its original's contribution; state is dropped once
-  the 45-day event-time watermark passes the purchase time. Per-batch deltas of
-  (day, store) totals are appended and summed on read.
+* ``start_daily_sales`` drops exact resends with a 45-day event-time watermark,
+  then, per micro-batch, compares each transaction's newest row with its stored
+  version (looked up only in the batch's purchase months) so a correction
+  retracts its original's contribution. Per-batch deltas of (day, store) totals
+  are appended and summed on read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bunseki.sources.ingest import PURCHASE_LOG_SCHEMA, latest_per_key, purchase_problems, split_bad
 
@@ -62,61 +59,71 @@ def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine").drop("batch_id").distinct()
 
 
-DELTA_SCHEMA = ("transaction_id string, recorded_at timestamp_ntz, sign int, day date, store string, "
-                "transactions long, quantity long, sales long")
-STATE_SCHEMA = "recorded_at timestamp_ntz, day date, store string, quantity long, sales long"
-
-
-def _contribution(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction: emit −old and +new when a newer good row arrives; forget it after the watermark."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [f for f in rows if not f.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    latest = pdf.sort_values("recorded_at", kind="mergesort").iloc[-1]
-    old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(latest["recorded_at"]):
-        return
-    out = []
-    if old is not None:
-        out.append((key[0], latest["recorded_at"], -1, old[1], old[2], -1, -int(old[3]), -int(old[4])))
-    qty = 0 if pd.isna(latest["quantity"]) else int(latest["quantity"])
-    day = pd.Timestamp(latest["purchased_at"]).date()
-    out.append((key[0], latest["recorded_at"], 1, day, latest["store"], 1, qty, int(latest["total_amount"])))
-    state.update((latest["recorded_at"], day, latest["store"], qty, int(latest["total_amount"])))
-    timeout_ms = int((pd.Timestamp(latest["purchased_at"]) + pd.Timedelta(days=45)).value // 1_000_000)
-    # A row already behind the watermark keeps its state until the watermark next moves.
-    state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=["transaction_id", "recorded_at", "sign", "day", "store", "transactions",
-                                     "quantity", "sales"])
-
-
 def _sales_batch(root: str):
+    """Apply one micro-batch: keep newer versions, and append (day, store) deltas of what changed.
+
+    Previous versions are looked up in the month-partitioned ``versions``
+    table, pruned to the purchase months present in the batch (a correction
+    keeps its original's purchase time), and only versions written by earlier
+    batches are read, so re-running a batch reproduces the same rows.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id")
+        spark = batch.sparkSession
+        good = batch.filter(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()).drop("event_time")
+        latest = (latest_per_key(good, ["transaction_id"], "recorded_at")
+                  .withColumn("day", F.col("purchased_at").cast("date"))
+                  .withColumn("month", F.trunc(F.col("purchased_at").cast("date"), "MM")).persist())
+        months = latest.select("month").distinct()
+        try:
+            stored = spark.read.parquet(f"{root}/versions")
+        except Exception:
+            stored = None
+        if stored is not None:
+            earlier = stored.filter(F.col("batch_id") < batch_id).join(F.broadcast(months), "month", "left_semi")
+            prev = (latest_per_key(earlier.drop("batch_id"), ["transaction_id"], "recorded_at")
+                    .join(latest.select("transaction_id"), "transaction_id", "left_semi"))
+        else:
+            prev = latest.limit(0)
+        old = prev.select("transaction_id", F.col("recorded_at").alias("_prev_at"), F.col("day").alias("_prev_day"),
+                          F.col("store").alias("_prev_store"), F.col("quantity").alias("_prev_qty"),
+                          F.col("total_amount").alias("_prev_sales"))
+        cmp = latest.join(old, "transaction_id", "left")
+        winners = cmp.filter(F.col("_prev_at").isNull() | (F.col("recorded_at") > F.col("_prev_at")))
+        plus = winners.select("day", "store", F.lit(1).alias("transactions"),
+                              F.coalesce("quantity", F.lit(0)).alias("quantity"), F.col("total_amount").alias("sales"))
+        minus = winners.filter(F.col("_prev_at").isNotNull()).select(
+            F.col("_prev_day").alias("day"), F.col("_prev_store").alias("store"), F.lit(-1).alias("transactions"),
+            (-F.coalesce("_prev_qty", F.lit(0))).alias("quantity"), (-F.col("_prev_sales")).alias("sales"))
+        deltas = plus.unionByName(minus).groupBy("day", "store").agg(
+            F.sum("transactions").alias("transactions"), F.sum("quantity").alias("quantity"),
+            F.sum("sales").alias("sales"))
+        (deltas.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id")
          .parquet(f"{root}/deltas"))
+        (winners.select(*PURCHASE_LOG_SCHEMA.fieldNames(), "day", "month").withColumn("batch_id", F.lit(batch_id))
+         .repartition("month").write.mode("append").partitionBy("month").parquet(f"{root}/versions"))
+        latest.unpersist()
     return run
 
 
 def start_daily_sales(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain (day, store) sales of current transaction versions under ``root``."""
-    good = stream.filter(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull())
+    """Maintain (day, store) sales of current transaction versions under ``root``.
+
+    Exact resends are dropped by a streaming deduplication whose state is kept
+    for 45 days of event time (the watermark); corrections then replace their
+    original's contribution in each micro-batch.
+    """
     # Watermarks need a zoned timestamp; the wall-clock purchase time is read in the session zone.
-    good = good.withColumn("event_time", F.col("purchased_at").cast("timestamp"))
-    deltas = (good.withWatermark("event_time", WATERMARK).groupBy("transaction_id")
-              .applyInPandasWithState(_contribution, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
-    writer = deltas.writeStream.foreachBatch(_sales_batch(root)).option("checkpointLocation", checkpoint)
+    timed = stream.withColumn("event_time", F.col("purchased_at").cast("timestamp"))
+    deduped = (timed.withWatermark("event_time", WATERMARK)
+               .dropDuplicatesWithinWatermark(["transaction_id", "recorded_at"]))
+    writer = deduped.writeStream.foreachBatch(_sales_batch(root)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def daily_sales_table(spark: SparkSession, root: str) -> DataFrame:
     """(day, store) totals: per-batch deltas with re-run duplicates removed, summed."""
-    deltas = spark.read.parquet(f"{root}/deltas").dropDuplicates(["batch_id", "transaction_id", "recorded_at", "sign"])
+    deltas = spark.read.parquet(f"{root}/deltas").dropDuplicates(["batch_id", "day", "store"])
     totals = deltas.groupBy("day", "store").agg(F.sum("transactions").alias("transactions"),
                                                 F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales"))
     return totals.filter(F.col("transactions") > 0)

@@ -61,18 +61,20 @@ def test_daily_sales_equal_batch(spark, odd_dir):
 
 
 def test_replayed_batch_counts_once(spark):
-    # Made-up deltas: the same batch written twice, as after a failure between write and commit.
-    root = tempfile.mkdtemp(prefix="deltas-")
-    rows = [("T1", "2024-01-01 10:00:00", 1, "2024-01-01", "A", 1, 2, 500),
-            ("T1", "2024-01-05 10:00:00", -1, "2024-01-01", "A", -1, -2, -500),
-            ("T1", "2024-01-05 10:00:00", 1, "2024-01-01", "A", 1, 3, 450)]
-    df = spark.createDataFrame(rows, "transaction_id string, recorded_at string, sign int, day string, store string, "
-                                     "transactions long, quantity long, sales long").select(
-        "transaction_id", F.col("recorded_at").cast("timestamp_ntz").alias("recorded_at"), "sign",
-        F.col("day").cast("date").alias("day"), "store", "transactions", "quantity", "sales")
-    writer = stream._sales_batch(root)
-    writer(df.limit(1), 0)
-    writer(df.filter("recorded_at > '2024-01-02'"), 1)
-    writer(df.filter("recorded_at > '2024-01-02'"), 1)
+    # Made-up purchase rows: an original, then its correction delivered in a batch that runs twice.
+    root = tempfile.mkdtemp(prefix="sales-")
+    cols = ("transaction_id string, customer_id string, purchased_at string, recorded_at string, store string, "
+            "product_category string, product_name string, quantity long, unit_price long, total_amount long, "
+            "payment_method string")
+    rows = [("T1", "C1", "2024-01-01 10:00:00", "2024-01-01 10:05:00", "A", "x", "p", 2, 250, 500, "cash"),
+            ("T1", "C1", "2024-01-01 10:00:00", "2024-01-05 09:00:00", "A", "x", "p", 3, 150, 450, "cash")]
+    df = spark.createDataFrame(rows, cols).select(
+        "transaction_id", "customer_id", F.col("purchased_at").cast("timestamp_ntz").alias("purchased_at"),
+        F.col("recorded_at").cast("timestamp_ntz").alias("recorded_at"), "store", "product_category",
+        "product_name", "quantity", "unit_price", "total_amount", "payment_method")
+    apply = stream._sales_batch(root)
+    apply(df.filter("recorded_at < '2024-01-02'"), 0)
+    apply(df.filter("recorded_at > '2024-01-02'"), 1)
+    apply(df.filter("recorded_at > '2024-01-02'"), 1)
     got = stream.daily_sales_table(spark, root).collect()
     assert [(r["transactions"], r["quantity"], r["sales"]) for r in got] == [(1, 3, 450)]
