@@ -157,17 +157,16 @@ def document_topics(fit: TopicFit) -> DataFrame:
 def topic_shares(doc_topics: DataFrame) -> DataFrame:
     """Documents per dominant topic and their share (%)."""
     per = doc_topics.groupBy("dominant_topic").agg(F.count(F.lit(1)).alias("documents"))
-    tot = per.agg(F.sum("documents").alias("_t"))
-    return per.crossJoin(F.broadcast(tot)).select(
-        F.col("dominant_topic").alias("topic"), "documents", (100.0 * F.col("documents") / F.col("_t")).alias("share_pct"))
+    return per.select(F.col("dominant_topic").alias("topic"), "documents",
+                      (100.0 * F.col("documents") / F.sum("documents").over(Window.partitionBy())).alias("share_pct"))
 
 
 def sentiment_distribution(df: DataFrame, text: str, label: str) -> DataFrame:
     """Count and share of each existing label among rows with both text and label."""
     rows = df.filter(c(text).isNotNull() & c(label).isNotNull())
     per = rows.groupBy(c(label).alias(label)).agg(F.count(F.lit(1)).alias("count"))
-    tot = per.agg(F.sum("count").alias("_t"))
-    return per.crossJoin(F.broadcast(tot)).select(label, "count", (100.0 * F.col("count") / F.col("_t")).alias("share_pct"))
+    return per.select(label, "count", (100.0 * F.col("count") / F.sum("count").over(Window.partitionBy()))
+                      .alias("share_pct"))
 
 
 def sentiment_samples(df: DataFrame, text: str, label: str, order_by: Sequence[str], id_col: str,
