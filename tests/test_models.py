@@ -323,3 +323,30 @@ def test_regression_helpers_on_made_up_rows(spark):
                                "x double, y double")
     fit = regression.ols(df, ["x"], "y")
     assert fit.n == 10 and np.allclose(fit.coef, [1, 2]) and fit.sse < 1e-18
+
+
+def _tau_b_brute(x, y):
+    dx = np.sign(x[:, None] - x[None, :])
+    dy = np.sign(y[:, None] - y[None, :])
+    iu = np.triu_indices(len(x), 1)
+    s = (dx * dy)[iu].sum()
+    n0 = len(x) * (len(x) - 1) / 2
+    tx = (dx[iu] == 0).sum()
+    ty = (dy[iu] == 0).sum()
+    return s / math.sqrt((n0 - tx) * (n0 - ty))
+
+
+def test_banded_kendall_matches_brute_force(spark, small_dir):
+    from bunseki.operators import correlation
+
+    cols = ["visits_per_month", "coupon_use_rate", "tenure_months"]
+    df = spark.read.parquet(f"{small_dir}/member_profiles.parquet")
+    got = correlation.corr_kendall(df, cols, band_cells=40).toPandas().set_index(["col_a", "col_b"])
+    pdf = df.toPandas()
+    for a in cols:
+        for b in cols:
+            if a == b:
+                continue
+            k = pdf[[a, b]].dropna()
+            assert math.isclose(got.loc[(a, b), "tau_b"], _tau_b_brute(k[a].to_numpy(float), k[b].to_numpy(float)),
+                                abs_tol=1e-12)
