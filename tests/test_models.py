@@ -230,9 +230,12 @@ def _dbscan_brute(z, ids, eps, min_samples):
     return label, core
 
 
-def test_dbscan_matches_brute_force(spark, small_dir):
-    got = K.dbscan(spark, small_dir).toPandas().set_index("customer_id")
-    pdf = members(spark, small_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_dbscan_matches_brute_force(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    got = cluster.dbscan(spark.read.parquet(f"{d}/member_profiles.parquet"), ["visits_per_month", "coupon_use_rate"],
+                         "customer_id", eps=0.5, min_samples=5).toPandas().set_index("customer_id")
+    pdf = members(spark, d)
     idx, z = standardise(pdf, ["visits_per_month", "coupon_use_rate"])
     ids = pdf.loc[idx, "customer_id"].to_numpy()
     label, core = _dbscan_brute(z, ids, 0.5, 5)
