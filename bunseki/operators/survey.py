@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunseki.functions.columns import c, require_columns, value
-from bunseki.functions.quantiles import exact_quantiles
 
 
 def _stack(df: DataFrame, items: Sequence[str]) -> DataFrame:
