@@ -90,3 +90,33 @@ def recipe_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows entering and leaving each step of the purchase-log cleaning recipe."""
     _, audit = apply_recipe(table(spark, data_dir, "purchase_log"), PURCHASE_RECIPE)
     return audit.select("step", "operation", "rows_in", "rows_out", "removed", "filled")
+
+
+# DuckDB statements of the recipe's result and audit.
+
+_RECIPE_STEPS_SQL = """
+WITH a AS (SELECT * FROM purchase_log WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL),
+b AS (SELECT DISTINCT * FROM a),
+q AS (SELECT quantile_cont(total_amount, 0.25) AS q1, quantile_cont(total_amount, 0.75) AS q3 FROM b),
+c AS (SELECT b.* FROM b, q WHERE b.total_amount BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)),
+m AS (SELECT payment_method AS v FROM c WHERE payment_method IS NOT NULL
+      GROUP BY payment_method ORDER BY count(*) DESC, payment_method LIMIT 1)
+"""
+
+CLEAN_AND_EXPORT_SQL = _RECIPE_STEPS_SQL + """
+SELECT transaction_id, customer_id, purchased_at, recorded_at, store, product_category, product_name, quantity,
+       unit_price, total_amount, coalesce(payment_method, (SELECT v FROM m)) AS payment_method
+FROM c
+"""
+
+RECIPE_AUDIT_SQL = _RECIPE_STEPS_SQL + """,
+counts AS (
+    SELECT * FROM (VALUES
+        (1, 'drop_missing', (SELECT count(*) FROM purchase_log), (SELECT count(*) FROM a), 0),
+        (2, 'drop_duplicates', (SELECT count(*) FROM a), (SELECT count(*) FROM b), 0),
+        (3, 'filter_outliers_iqr', (SELECT count(*) FROM b), (SELECT count(*) FROM c), 0),
+        (4, 'fill_mode', (SELECT count(*) FROM c), (SELECT count(*) FROM c),
+            CASE WHEN (SELECT count(*) FROM m) > 0 THEN (SELECT count_if(payment_method IS NULL) FROM c) ELSE 0 END))
+        t(step, operation, rows_in, rows_out, filled))
+SELECT step, operation, rows_in, rows_out, rows_in - rows_out AS removed, filled FROM counts
+"""

@@ -2,6 +2,7 @@ import pytest
 
 from bunseki.plans import inference as I
 from bunseki.plans import ingest as G
+from bunseki.plans import recipe as RC
 from bunseki.plans import regression as R
 from bunseki.plans import text as T
 from tests.oracle import compare
@@ -24,6 +25,8 @@ CASES = [
     (G.survey_ingest, G.SURVEY_INGEST_SQL),
     (G.write_csv, G.WRITE_CSV_SQL),
     (G.validate_table, G.VALIDATE_TABLE_SQL),
+    (RC.clean_and_export, RC.CLEAN_AND_EXPORT_SQL),
+    (RC.recipe_audit, RC.RECIPE_AUDIT_SQL),
 ]
 
 
