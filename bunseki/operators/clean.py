@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bunseki.functions.columns import c, is_numeric, missing, require_columns, value
 from bunseki.functions.quantiles import exact_quantiles
+from bunseki.functions.ranking import with_position
 
 OPERATORS = ("==", "!=", ">", "<", ">=", "<=")
 
@@ -182,10 +183,12 @@ def filter_outliers_zscore(df: DataFrame, column: str, threshold: float = 3.0) -
 def level_codes(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values of ``column`` numbered 0..k−1 in sorted order.
 
-    The window runs over the distinct values only (one row per level).
+    Numbering uses range-bucketed positions, so a column with many distinct
+    values is not sorted on one task.
     """
     levels = df.select(c(column).alias("_level")).filter(F.col("_level").isNotNull()).distinct()
-    return levels.withColumn("_code", (F.row_number().over(Window.orderBy("_level")) - 1).cast("int"))
+    ranked = with_position(levels, [F.col("_level")], name="_pos")
+    return ranked.select("_level", (F.col("_pos") - 1).cast("int").alias("_code"))
 
 
 def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
