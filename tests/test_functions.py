@@ -29,3 +29,13 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     got = exact_quantiles(df, F.col("x"), [0.0, 0.25, 0.5, 0.9, 1.0]).first()[0]
     want = np.quantile(np.array([v for v in vals if v is not None]), [0.0, 0.25, 0.5, 0.9, 1.0])
     assert np.allclose(got, want)
+
+
+def test_page_past_the_end_is_empty(spark):
+    from bunseki.operators.profile import page_rows
+
+    # Made-up rows: 45 rows give 3 pages of 20; page 4 is empty.
+    df = spark.createDataFrame([(i,) for i in range(45)], "i int")
+    assert page_rows(df, ["i"], page=3, page_size=20).count() == 5
+    assert page_rows(df, ["i"], page=4, page_size=20).count() == 0
+    assert page_rows(df, ["i"], page=1).first()["pages"] == 3
