@@ -49,6 +49,43 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def spaced_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts with one blank after each, so that no word runs on, and where each text's blank is."""
+    data, offsets = text_buffer(texts)
+    docs = np.arange(len(offsets) - 1)
+    buf = np.full(len(data) + len(docs), 32, np.uint8)
+    buf[np.arange(len(data)) + np.repeat(docs, np.diff(offsets))] = data
+    return buf, offsets[1:] + docs
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of 64-bit values."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(32))
+
+
+class RangeHash:
+    """Hashes of any ranges of a byte array, from running sums of coded bytes times powers of an odd number."""
+
+    CODES = np.random.default_rng(11).integers(1, 2 ** 63, 256, dtype=np.uint64)
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.CODES[data] * self._powers(self.BASE, len(data)), out=self.sums[1:])
+        self.back = self._powers(pow(self.BASE, -1, 2 ** 64), len(data) + 1)
+
+    @staticmethod
+    def _powers(base: int, n: int) -> np.ndarray:
+        out = np.full(n, base, np.uint64)
+        out[:1] = 1
+        return np.multiply.accumulate(out)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components: one row (node, root) for each node of ``links`` (a, b), root being its smallest node.
 

@@ -13,27 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunseki.functions.columns import c
-from bunseki.llm.common import row_slices, text_buffer
+from bunseki.llm.common import RangeHash, mixed, row_slices, spaced_buffer
 from bunseki.plans.common import table
 
 CONTEXTS = 1 << 16
 BUCKETS = 32
 BINS = 80
-BYTE_CODES = np.random.default_rng(11).integers(1, 2 ** 63, 256, dtype=np.uint64)
-BASE = 0x9E3779B97F4A7C15
-MASK = 2 ** 64
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base % MASK, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,23 +27,16 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ASCII letters are lower-cased, words lie between ASCII white space, and one end
     token, with hash 0, closes each text.
     """
-    data, offsets = text_buffer(texts)
-    docs = len(offsets) - 1
-    # One blank after each text keeps its last word apart from the next text's first.
-    buf = np.full(len(data) + docs, 32, np.uint8)
-    at = np.arange(len(data)) + np.repeat(np.arange(docs), np.diff(offsets))
-    buf[at] = data
+    buf, ends_of_texts = spaced_buffer(texts)
     buf[(buf >= 65) & (buf <= 90)] += 32
     inside = np.concatenate([[False], (buf != 32) & ((buf < 9) | (buf > 13))])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(buf) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[buf] * _powers(BASE, len(buf)), out=sums[1:])
-    words = _mixed((sums[ends] - sums[starts]) * _powers(pow(BASE, -1, MASK), len(buf) + 1)[starts]) | np.uint64(1)
-    upto = np.searchsorted(starts, offsets[1:] + np.arange(docs))
-    out = np.zeros(len(words) + docs, np.uint64)
-    out[np.arange(len(words)) + np.repeat(np.arange(docs), np.diff(upto, prepend=0))] = words
-    return out, np.diff(upto, prepend=0) + 1
+    words = RangeHash(buf)(starts, ends) | np.uint64(1)
+    counts = np.diff(np.searchsorted(starts, ends_of_texts), prepend=0)
+    out = np.zeros(len(words) + len(counts), np.uint64)
+    out[np.arange(len(words)) + np.repeat(np.arange(len(counts)), counts)] = words
+    return out, counts + 1
 
 
 @dataclass
@@ -88,7 +66,7 @@ def _deal(rows: DataFrame, parts: int) -> RDD:
             for batch in row_slices(whole):
                 words, lengths = tokens(batch.column("text"))
                 before = np.concatenate([[np.uint64(0)], words[:-1]])  # an end token opens the next text
-                keys = (words & ~np.uint64(CONTEXTS - 1)) | (_mixed(before) >> np.uint64(48))
+                keys = (words & ~np.uint64(CONTEXTS - 1)) | (mixed(before) >> np.uint64(48))
                 part = ((words & np.uint64(CONTEXTS - 1)) * np.uint64(parts) >> np.uint64(16)).astype(np.uint16)
                 doc = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
                 order = np.argsort(part, kind="stable")
