@@ -28,7 +28,7 @@ def id_and_text(df: DataFrame, id_col: str, text_col: str, *more: str) -> DataFr
                      *[c(m) for m in more])
 
 
-def row_slices(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def row_slices(batch: pa.RecordBatch, column: str | int = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``size`` bytes of text each; a longer text stands alone."""
     ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0

@@ -147,15 +147,15 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            slices = list(row_slices(whole)) if labels else []
-            words = [features(s.column("text")) for s in slices]
+            slices = list(row_slices(whole, whole.num_columns - 1)) if labels else []
+            words = [features(s.columns[-1]) for s in slices]
             counts = np.concatenate([np.zeros(0, np.int64), *[w.counts for w in words]])
             names, sure = [UNKNOWN] * whole.num_rows, np.zeros(whole.num_rows)
             if counts.any():
                 found, _ = posteriors(np.concatenate([emissions(w, weights) for w in words]), counts, moves)
                 some = np.flatnonzero(counts)
                 mean = np.add.reduceat(found, (np.cumsum(counts) - counts)[some], axis=0) / counts[some, None]
-                texts = whole.column("text")
+                texts = whole.columns[-1]
                 for i, k, p in zip(some.tolist(), mean.argmax(axis=1).tolist(), mean.max(axis=1).tolist()):
                     if counts[i] > 3 or any(map(str.isalpha, texts[i].as_py())):
                         names[i], sure[i] = labels[k], min(1.0, p)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunseki.llm.common import id_and_text
+from bunseki.functions.columns import c, q
 from bunseki.plans.common import table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -132,10 +132,10 @@ def find_spans(text: str, cues: ahocorasick.Automaton) -> list[tuple[str, int, i
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Spans of personal data and the text with each span replaced by its kind in brackets.
 
-    Returns (id_col, spans, redacted); a null text counts as empty. Overlapping
+    Returns (id_col, *keep, spans, redacted); a null text counts as empty. Overlapping
     spans of different kinds are replaced together, named after the earliest.
     """
 
@@ -143,16 +143,16 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         cues = _automaton()
         for batch in batches:
             spans, clean = [], []
-            for text in batch.column("text").to_pylist():
+            for text in batch.columns[-1].to_pylist():
                 found = find_spans(text, cues)
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
                 clean.append(_redacted(text, found))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, SPANS), pa.array(clean, pa.string())],
-                                             [id_col, "spans", "redacted"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, SPANS), pa.array(clean, pa.string())],
+                                             [*batch.schema.names[:-1], "spans", "redacted"])
 
-    rows = id_and_text(docs, id_col, text_col)
-    return rows.mapInArrow(scanned, f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, "
-                           "spans array<struct<kind: string, start: long, end: long>>, redacted string")
+    rows = docs.select(*[c(name) for name in (id_col, *keep)], F.coalesce(c(text_col).cast("string"), F.lit("")).alias("text"))
+    kinds = ", ".join(f"{q(f.name)} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    return rows.mapInArrow(scanned, f"{kinds}, spans array<struct<kind: string, start: long, end: long>>, redacted string")
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
