@@ -16,15 +16,15 @@ UNITS = ("km", "m", "cm", "mm", "kg", "g", "mg", "l", "ml", "s", "min", "h", "pe
 
 
 def template(text: Column) -> Column:
-    """Words of a text with single blanks, with typed placeholders for numbers, units after numbers, and names within sentences.
+    """A text with single blanks, with typed placeholders for numbers, units after numbers, and names within sentences.
 
     Words are lower-cased and lose their punctuation; a lone mark stays as an empty word, so that word n of the
     template is word n of the text. A name is a capitalised word after a lower-case letter or a comma.
     """
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},] )\p{Lu}\p{Ll}+", NAME)
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},] .)\p{Ll}+", NAME)
     text = F.regexp_replace(text, rf"([0-9] ?)(?:{'|'.join(UNITS)})(?![\p{{L}}0-9])", f"$1{UNIT}")
     text = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
-    return F.split(F.regexp_replace(F.lower(text), r"[^\p{L}<> ]+", ""), " ")
+    return F.regexp_replace(F.lower(text), r"[^\p{L}<> ]+", "")
 
 
 def _spaced(text: Column) -> Column:
@@ -32,12 +32,12 @@ def _spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
-def _window(words: Column, at: Column, size: int) -> Column:
-    return F.xxhash64(F.slice(words, at, F.lit(size)))
-
-
-def _starts(words: Column, size: int, step: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.size(words) - F.lit(size - 1), F.lit(1)), F.lit(step))
+def _windows(text: Column, size: int, step: int) -> Column:
+    """Every ``step``-th run of ``size`` words; a text of fewer words is one run. One pass over the text, whatever its length."""
+    text = F.concat(text, F.lit(" "))
+    word = "[^ ]*+ "
+    found = F.regexp_extract_all(text, F.lit(f"(?=({word * size})){word * step}"), F.lit(1))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(text))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -55,21 +55,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     Repeated rows are reported once.
     """
     items = (benchmark.select(c(item_col).alias("item"), _spaced(c(item_text_col)).alias("said")).filter("said != ''")
-             .select("item", template(F.col("said")).alias("item_words"), F.split("said", " ").alias("item_said")))
-    literal = F.size(F.filter(F.slice("item_words", F.col("j"), F.lit(size)), lambda w: ~w.isin("", NUMBER, UNIT, NAME)))
-    keys = (items.withColumn("j", F.explode(_starts(F.col("item_words"), size, 1)))
-            .filter(literal * 2 >= F.least(F.size("item_words"), F.lit(size)))
-            .select("item", "j", _window(F.col("item_words"), F.col("j"), size).alias("key")))
+             .select("item", template(F.col("said")).alias("item_text"), F.split("said", " ").alias("item_said"))
+             .withColumn("item_words", F.split("item_text", " ")))
+    literal = F.size(F.filter(F.split(F.rtrim("window"), " "), lambda w: ~w.isin("", NUMBER, UNIT, NAME)))
+    keys = (items.select("item", F.size("item_words").alias("n"), F.posexplode(_windows(F.col("item_text"), size, 1)).alias("j", "window"))
+            .filter(literal * 2 >= F.least("n", F.lit(size))).select("item", "j", F.xxhash64("window").alias("key")))
 
     texts = docs.select(c(id_col).alias("id"), _spaced(c(text_col)).alias("said")).filter("said != ''")
-    windows = texts.select("id", template(F.col("said")).alias("words")).select("id", F.explode(F.transform(
-        _starts(F.col("words"), size, step), lambda i: F.struct(i.alias("i"), _window(F.col("words"), i, size).alias("key")))).alias("w"))
-    met = (windows.select("id", "w.i", "w.key").join(broadcast_if_small(keys), "key")
+    windows = texts.select("id", F.posexplode(_windows(template(F.col("said")), size, step)).alias("i", "window"))
+    met = (windows.select("id", (F.col("i") * step).alias("i"), F.xxhash64("window").alias("key")).join(broadcast_if_small(keys), "key")
            .groupBy("id", "item").agg(F.collect_set(F.col("i") - F.col("j")).alias("shifts")))
     met = checkpoint(met)
 
-    found = texts.join(broadcast_if_small(met), "id").join(broadcast_if_small(items), "item")
-    found = found.select("id", "item", "shifts", "item_words", "item_said", template(F.col("said")).alias("words"), F.split("said", " ").alias("said"))
+    # Written before the check, which reads each text's words many times and would else derive them each time.
+    found = checkpoint(texts.join(broadcast_if_small(met), "id").select(
+        "id", "item", "shifts", F.split(template(F.col("said")), " ").alias("words"), F.split("said", " ").alias("said")))
+    found = found.join(broadcast_if_small(items.select("item", "item_words", "item_said")), "item")
     places = F.sequence(F.lit(1), F.size("item_words"))
     # For each word of the item, where the document has it and a neighbour of it under one of the alignments, or null.
     same = lambda q, p: F.coalesce(F.get("words", q - 1) == F.get("item_words", p - 1), F.lit(False))
