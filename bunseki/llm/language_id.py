@@ -17,6 +17,7 @@ from bunseki.plans.common import table
 
 SLOTS = 1 << 18
 UNKNOWN = "und"
+FEATURE_BYTES, SCORED_BYTES = 2 << 20, 12 << 20
 
 
 @dataclass
@@ -145,26 +146,40 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
     labels = sorted({r.label for r in sample})
     weights, moves = fit([r.text for r in sample], np.array([labels.index(r.label) for r in sample], np.int64), max(1, len(labels)))
 
+    names = [id_col, *keep, *([] if text_col in keep else [text_col])]
+    at = names.index(text_col)
+
+    def rated(texts: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
+        """Language and probability of each text; only scores are kept for all texts at once, as features take far more room."""
+        found, sure = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        scores, counts = [], []
+        for piece in row_slices(texts, size=FEATURE_BYTES):
+            words = features(piece.column(0))
+            scores.append(emissions(words, weights))
+            counts.append(words.counts)
+        counts = np.concatenate(counts)
+        if counts.any():
+            chances, _ = posteriors(np.concatenate(scores), counts, moves)
+            some = np.flatnonzero(counts)
+            mean = np.add.reduceat(chances, (np.cumsum(counts) - counts)[some], axis=0) / counts[some, None]
+            for i, k, p in zip(some.tolist(), mean.argmax(axis=1).tolist(), mean.max(axis=1).tolist()):
+                if counts[i] > 3 or any(map(str.isalpha, texts.column(0)[i].as_py())):
+                    found[i], sure[i] = labels[k], min(1.0, p)
+        return found, sure
+
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            slices = list(row_slices(whole, whole.num_columns - 1)) if labels else []
-            words = [features(s.columns[-1]) for s in slices]
-            counts = np.concatenate([np.zeros(0, np.int64), *[w.counts for w in words]])
-            names, sure = [UNKNOWN] * whole.num_rows, np.zeros(whole.num_rows)
-            if counts.any():
-                found, _ = posteriors(np.concatenate([emissions(w, weights) for w in words]), counts, moves)
-                some = np.flatnonzero(counts)
-                mean = np.add.reduceat(found, (np.cumsum(counts) - counts)[some], axis=0) / counts[some, None]
-                texts = whole.columns[-1]
-                for i, k, p in zip(some.tolist(), mean.argmax(axis=1).tolist(), mean.max(axis=1).tolist()):
-                    if counts[i] > 3 or any(map(str.isalpha, texts[i].as_py())):
-                        names[i], sure[i] = labels[k], min(1.0, p)
-            yield pa.RecordBatch.from_arrays([*whole.columns[:-1], pa.array(names, pa.string()), pa.array(sure)],
-                                             [*whole.schema.names[:-1], "lang_pred", "score"])
-
-    rows = docs.select(*[c(name) for name in (id_col, *keep)], F.coalesce(c(text_col).cast("string"), F.lit("")).alias("text"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(predicted, f"{kinds}, lang_pred string, score double")
+            texts = pa.record_batch([pc.fill_null(whole.column(at).cast(pa.string()), "")], ["text"])
+            done = [rated(some) for some in row_slices(texts, size=SCORED_BYTES)] if labels else [([UNKNOWN] * len(texts), np.zeros(len(texts)))]
+            found, sure = zip(*done) if len(texts) else ((), ())
+            yield pa.RecordBatch.from_arrays([*whole.columns[:1 + len(keep)], pa.array([x for f in found for x in f], pa.string()),
+                                              pa.array(np.concatenate([np.zeros(0), *sure]))], out)
+
+    # Columns travel under numbered names, so that none clashes with another.
+    rows = docs.select(*[c(name).alias(f"c{i}") for i, name in enumerate(names)])
+    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:1 + len(keep)]]
+    out = [*rows.columns[:1 + len(keep)], "lang_pred", "score"]
+    return rows.mapInArrow(predicted, ", ".join([*kinds, "lang_pred string", "score double"])).toDF(id_col, *keep, *out[-2:])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
