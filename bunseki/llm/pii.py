@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunseki.functions.columns import c, q
+from bunseki.functions.columns import c
 from bunseki.plans.common import table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -150,9 +150,12 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, SPANS), pa.array(clean, pa.string())],
                                              [*batch.schema.names[:-1], "spans", "redacted"])
 
-    rows = docs.select(*[c(name) for name in (id_col, *keep)], F.coalesce(c(text_col).cast("string"), F.lit("")).alias("text"))
-    kinds = ", ".join(f"{q(f.name)} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(scanned, f"{kinds}, spans array<struct<kind: string, start: long, end: long>>, redacted string")
+    # Columns travel under numbered names, so that none clashes with another.
+    rows = docs.select(*[c(name).alias(f"c{i}") for i, name in enumerate((id_col, *keep))],
+                       F.coalesce(c(text_col).cast("string"), F.lit("")).alias("text"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    found = rows.mapInArrow(scanned, f"{kinds}, spans array<struct<kind: string, start: long, end: long>>, redacted string")
+    return found.toDF(id_col, *keep, "spans", "redacted")
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

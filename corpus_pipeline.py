@@ -30,13 +30,17 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-duplicates."""
+    """One document, the one with the smallest id, of each group of near-duplicates.
+
+    Rows that repeat both id and text go too; documents without an id all stay.
+    """
     groups = near_duplicates(docs, words=4, max_bits=4)
-    return docs.join(groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct(), "doc_id", "left_semi")
+    copies = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")).filter("not first")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark question."""
+    """Documents that hold no benchmark question; those without an id are not judged."""
     return docs.join(leaks(docs, table(spark, data_dir, "benchmark")), "doc_id", "left_anti")
 
 
