@@ -17,6 +17,7 @@ from bunseki.llm.common import RangeHash, mixed, row_slices, spaced_buffer
 from bunseki.plans.common import table
 
 CONTEXTS = 1 << 16
+SLICE_BYTES, PART_BYTES, SAMPLE_BYTES = 8 << 20, 24 << 20, 4 << 20
 BUCKETS = 32
 BINS = 80
 
@@ -39,12 +40,52 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, counts + 1
 
 
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Keys of all tokens: 48 bits of the word's hash and 16 of the previous word's."""
+    before = np.concatenate([[np.uint64(0)], words[:-1]])  # an end token opens the next text
+    return (words & ~np.uint64(CONTEXTS - 1)) | (mixed(before) >> np.uint64(48))
+
+
+@dataclass
+class Frequent:
+    """Words and pairs so frequent that one task could not hold them, as sorted keys.
+
+    Their occurrences are spread over all tasks and their counts are summed apart.
+    The lists come from a sample and decide only where an occurrence is counted.
+    """
+
+    words: np.ndarray
+    pairs: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, parts: int) -> Frequent:
+        keys = _pairs(tokens(texts)[0])
+
+        def frequent(of: np.ndarray) -> np.ndarray:
+            found, counts = np.unique(of, return_counts=True)
+            return found[counts > max(20, len(of) / (8 * parts))]
+
+        return cls(frequent(keys >> np.uint64(16)), frequent(keys))
+
+    def part(self, keys: np.ndarray, name: int, parts: int) -> np.ndarray:
+        """The task of each occurrence: by word, by pair for a frequent word, in turn for a frequent pair."""
+        words = keys >> np.uint64(16)
+        by = mixed(np.where(np.isin(words, self.words), keys, words) + np.uint64(1))
+        spread = np.isin(keys, self.pairs)
+        by[spread] = mixed(np.arange(spread.sum(), dtype=np.uint64) // np.uint64(4096) + np.uint64(name))
+        return ((by >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """Occurrences of each listed word, then of each listed pair."""
+        return np.concatenate([np.bincount(np.searchsorted(listed, of[np.isin(of, listed)]), minlength=len(listed))
+                               for listed, of in ((self.words, keys >> np.uint64(16)), (self.pairs, keys))]).astype(np.int64)
+
+
 @dataclass
 class Slice:
     """What one slice of documents has for one part: occurrences in document order, all with their keys.
 
-    A key has 48 bits of the word's hash and 16 of the previous word's. ``docs`` are
-    places within the slice, ``counts`` their numbers of occurrences here, ``learn``
+    ``docs`` are places within the slice, ``counts`` their numbers of occurrences here, ``learn``
     packed flags of all documents of the slice.
     """
 
@@ -55,7 +96,7 @@ class Slice:
     keys: np.ndarray
 
 
-def _deal(rows: DataFrame, parts: int) -> RDD:
+def _deal(rows: DataFrame, parts: int, frequent: Frequent) -> RDD:
     """(part, fields of a Slice) for all token occurrences, dealt by word; (part, (name, ids, learn, lengths)) for each slice itself.
 
     The shuffled data serve three jobs, which an RDD's shuffle files allow without a second copy.
@@ -63,16 +104,14 @@ def _deal(rows: DataFrame, parts: int) -> RDD:
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in row_slices(whole):
+            for batch in row_slices(whole, size=SLICE_BYTES):
                 words, lengths = tokens(batch.column("text"))
-                before = np.concatenate([[np.uint64(0)], words[:-1]])  # an end token opens the next text
-                keys = (words & ~np.uint64(CONTEXTS - 1)) | (mixed(before) >> np.uint64(48))
-                part = ((words & np.uint64(CONTEXTS - 1)) * np.uint64(parts) >> np.uint64(16)).astype(np.uint16)
+                keys, name = _pairs(words), int(mixed(batch.column("row").to_numpy()[:1].astype(np.uint64))[0])
+                part = frequent.part(keys, name, parts)
                 doc = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
                 order = np.argsort(part, kind="stable")
                 bounds = np.searchsorted(part[order], np.arange(parts + 1))
                 learn = np.packbits(batch.column("learn").to_numpy(zero_copy_only=False).astype(bool))
-                name = batch.column("row")[0].as_py()
                 out = [(name % parts, pickle.dumps((name, batch.column("id").to_pylist(), learn, lengths)))]
                 for p in np.flatnonzero(np.diff(bounds)):
                     here = order[bounds[p]:bounds[p + 1]]
@@ -97,26 +136,42 @@ def _learned(slices: list[Slice]) -> np.ndarray:
     return np.concatenate([np.zeros(0, bool), *[np.repeat(np.unpackbits(s.learn)[s.docs].astype(bool), s.counts) for s in slices]])
 
 
-def _context_counts(items: Iterator[tuple[int, bytes]]) -> Iterator[np.ndarray]:
+def _fixed_counts(items: Iterator[tuple[int, bytes]], frequent: Frequent) -> Iterator[np.ndarray]:
+    """Training occurrences of each context, then of the frequent words and pairs."""
     slices, _ = _slices(items)
-    total = np.zeros(CONTEXTS, np.int64)
+    total = np.zeros(CONTEXTS + len(frequent.words) + len(frequent.pairs), np.int64)
     for s in slices:
-        total += np.bincount((s.keys[_learned([s])] & np.uint64(CONTEXTS - 1)).astype(np.int64), minlength=CONTEXTS)
+        keys = s.keys[_learned([s])]
+        total[:CONTEXTS] += np.bincount((keys & np.uint64(CONTEXTS - 1)).astype(np.int64), minlength=CONTEXTS)
+        total[CONTEXTS:] += frequent.count(keys)
     yield total
 
 
-def _counts(slices: list[Slice]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+@dataclass
+class Totals:
+    """Counts that every task needs: of all contexts, and of what is frequent."""
+
+    contexts: np.ndarray
+    frequent: Frequent
+    words: np.ndarray
+    pairs: np.ndarray
+
+
+def _counts(slices: list[Slice], totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sorting order of all occurrences, and in that order their contexts, pair counts and word counts."""
     keys = np.concatenate([np.zeros(0, np.uint64), *[s.keys for s in slices]])
     order = np.argsort(keys)
     keys, learned = keys[order], _learned(slices)[order]
 
-    def total(of: np.ndarray) -> np.ndarray:
+    def total(of: np.ndarray, frequent: np.ndarray, known: np.ndarray) -> np.ndarray:
         first = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]])) if len(of) else np.zeros(0, np.int64)
         sums = np.add.reduceat(learned, first, dtype=np.int64) if len(of) else first
+        listed = np.isin(of[first], frequent)
+        sums[listed] = known[np.searchsorted(frequent, of[first][listed])]
         return np.repeat(sums, np.diff(first, append=len(of)))
 
-    return order, (keys & np.uint64(CONTEXTS - 1)).astype(np.int64), total(keys), total(keys >> np.uint64(16))
+    return (order, (keys & np.uint64(CONTEXTS - 1)).astype(np.int64), total(keys, totals.frequent.pairs, totals.pairs),
+            total(keys >> np.uint64(16), totals.frequent.words, totals.words))
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
@@ -130,17 +185,16 @@ def _bin(share: np.ndarray) -> np.ndarray:
         return np.where(share > 0, 1 + np.rint(-4 * np.log2(share)).clip(0, BINS - 2), 0).astype(np.int64)
 
 
-def _held_out_counts(items: Iterator[tuple[int, bytes]], contexts: np.ndarray) -> Iterator[np.ndarray]:
+def _held_out_counts(items: Iterator[tuple[int, bytes]], totals: Totals) -> Iterator[np.ndarray]:
     """Occurrences by context bucket, pair bin and word bin, each judged by the counts without itself; last, distinct words."""
     slices, _ = _slices(items)
-    order, context, pairs, words = _counts(slices)
-    learned = _learned(slices)[order]
+    order, context, pairs, words = _counts(slices, totals)
+    learned, contexts = _learned(slices)[order], totals.contexts
     seen = contexts[context][learned]
     pair = (pairs[learned] - 1) / np.maximum(seen - 1, 1)
     word = (words[learned] - 1) / max(1, contexts.sum() - 1)
     cell = (_bucket(seen - 1) * BINS + _bin(pair)) * BINS + _bin(word)
-    distinct = round((1 / words[learned]).sum())
-    yield np.append(np.bincount(cell, minlength=BUCKETS * BINS * BINS), distinct)
+    yield np.append(np.bincount(cell, minlength=BUCKETS * BINS * BINS), (1 / words[learned]).sum())
 
 
 def mixture_weights(counts: np.ndarray, unknown: float, rounds: int = 60) -> np.ndarray:
@@ -161,12 +215,12 @@ def mixture_weights(counts: np.ndarray, unknown: float, rounds: int = 60) -> np.
     return weights[:-1]
 
 
-def _scored(items: Iterator[tuple[int, bytes]], contexts: np.ndarray, weights: np.ndarray, distinct: int) -> Iterator[tuple]:
+def _scored(items: Iterator[tuple[int, bytes]], totals: Totals, weights: np.ndarray, distinct: int) -> Iterator[tuple]:
     """(slice, its description) and (slice, sums per document) of what one task holds."""
     slices, described = _slices(items)
     yield from ((d[0], d[1:]) for d in described)
-    order, context, pairs, words = _counts(slices)
-    total, seen = contexts.sum(), contexts[context]
+    order, context, pairs, words = _counts(slices, totals)
+    total, seen = totals.contexts.sum(), totals.contexts[context]
     mix = weights[_bucket(seen)]
     values = np.empty((3, len(order)))
     values[0, order] = np.log10((words + 1) / (total + distinct + 1))
@@ -199,19 +253,25 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     contexts of different frequency. The weights come from expectation-maximisation
     on the training words, each judged by counts that leave it out. Contexts are
     hashed to 65,536 slots, so their counts have a fixed size; words are counted
-    exactly. base_score is add-one smoothing of single words. Null text counts as
+    exactly, the frequent ones spread over all tasks. base_score is add-one smoothing of single words. Null text counts as
     empty, a null ``learn`` as false, repeated rows are scored each; with no training
     rows every word gets the uniform share.
     """
     spark = docs.sparkSession
     rows = docs.select(F.monotonically_increasing_id().alias("row"), c(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                        F.coalesce(c(text_col).cast("string"), F.lit("")).alias("text"))
-    dealt = _deal(rows, min(CONTEXTS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    contexts = dealt.mapPartitions(_context_counts).treeReduce(np.add)
-    held_out = dealt.mapPartitions(lambda items: _held_out_counts(items, contexts)).treeReduce(np.add)
-    distinct = int(held_out[-1])
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    sample = rows.select("text").sample(min(1.0, SAMPLE_BYTES / max(1, size)), seed=5).collect()
+    frequent = Frequent.of(pa.array([r.text for r in sample], pa.string()), parts)
+    dealt = _deal(rows, parts, frequent)
+    fixed = dealt.mapPartitions(lambda items: _fixed_counts(items, frequent)).treeReduce(np.add)
+    contexts, words, pairs = np.split(fixed, [CONTEXTS, CONTEXTS + len(frequent.words)])
+    totals = Totals(contexts, frequent, words, pairs)
+    held_out = dealt.mapPartitions(lambda items: _held_out_counts(items, totals)).treeReduce(np.add)
+    distinct = round(held_out[-1])
     weights = mixture_weights(held_out[:-1].reshape(BUCKETS, BINS, BINS), 1 / (distinct + 1))
-    scored = dealt.mapPartitions(lambda items: _scored(items, contexts, weights, distinct)).groupByKey().values().flatMap(_merged)
+    scored = dealt.mapPartitions(lambda items: _scored(items, totals, weights, distinct)).groupByKey().values().flatMap(_merged)
     kind = rows.schema["id"].dataType.simpleString()
     return spark.createDataFrame(scored, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(int(contexts.sum())).cast("long").alias("train_tokens"),

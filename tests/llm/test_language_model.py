@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from bunseki.llm import language_model
 from bunseki.llm.language_model import score_texts
 
 
@@ -29,7 +30,9 @@ def rows():
     return out + [(400, None, True), (401, "", False), (402, " \n\x1c É\x85é new", False), (402, "same id v1", True), (403, "v1 " * 50_000, False)]
 
 
-def test_scores(spark, rows):
+@pytest.mark.parametrize("part_bytes", [language_model.PART_BYTES, 20_000])
+def test_scores(spark, rows, monkeypatch, part_bytes):
+    monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(6)
     got = sorted(score_texts(docs, F.col("learn")).collect(), key=lambda r: (r.doc_id, r.held_out))
     train = Counter(w for _, t, learn in rows if learn for w in words(t or ""))
