@@ -15,6 +15,7 @@ from bunseki.llm.common import RangeHash, row_slices, spaced_buffer
 from bunseki.plans.common import table
 
 SLOTS = 1 << 18
+SAMPLE_SLICE_BYTES = 1 << 20
 # Common English insults, in two lists that vote apart.
 MILD = ("stupid", "trash", "loser", "clown", "dumb", "ugly")
 HARSH = ("idiot", "moron", "scum", "worthless", "pathetic", "disgusting", "bastard", "filth")
@@ -173,8 +174,16 @@ def rate(docs: DataFrame, reviewed: DataFrame | None = None, id_col: str = "doc_
     drawn = drawn.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < F.lit(1_000_003 * min(1.0, sample_rows / max(voters, 1))))
     drawn = drawn if reviewed is None else drawn.join(people, "id", "left")
     sample = drawn.select("text", said.alias("said")).limit(2 * sample_rows).collect()
-    stats, doc, slot = describe(pa.array([r.text for r in sample], pa.string()))
-    junk, toxic = votes(stats)
+    pieces = row_slices(pa.record_batch([pa.array([r.text for r in sample], pa.string())], ["text"]), size=SAMPLE_SLICE_BYTES)
+    doc, slot, junk, toxic = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], []
+    for piece in pieces:
+        stats, places, slots = describe(piece.column(0))
+        doc.append(places + sum(map(len, junk)))
+        slot.append(slots)
+        for known, cast in zip((junk, toxic), votes(stats)):
+            known.append(cast)
+    doc, slot = np.concatenate(doc), np.concatenate(slot)
+    junk, toxic = (np.concatenate(v) if v else np.zeros((0, n), np.int64) for v, n in ((junk, len(RULES)), (toxic, 2)))
     toxic = np.column_stack([toxic, np.array([r.said for r in sample], np.int64)])
     scorers = [fit_scorer(doc, slot, np.array([models[n].get(tuple(v), 0.5) for v in cast.tolist()], float)) for n, cast in (("junk", junk), ("toxic", toxic))]
 
