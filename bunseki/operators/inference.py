@@ -30,7 +30,7 @@ def ttest_independent(df: DataFrame, column: str, group: str, levels: Sequence[s
     """Pooled-variance two-sample t test between two levels; group 1 is ``levels[0]``.
 
     Without ``levels`` the two present levels are taken in sorted order; more or
-    fewer than two is an error.
+    fewer than two is an error, as is a given level without a row.
     """
     require_columns(df, [column, group])
     x = value(df, column)
@@ -49,6 +49,8 @@ def ttest_independent(df: DataFrame, column: str, group: str, levels: Sequence[s
     dof = F.col("n1") + F.col("n2") - 2
     sp2 = ((F.col("n1") - 1) * F.col("_v1") + (F.col("n2") - 1) * F.col("_v2")) / dof
     t = F.try_divide(F.col("mean1") - F.col("mean2"), F.sqrt(sp2 * (1.0 / F.col("n1") + 1.0 / F.col("n2"))))
+    absent = F.raise_error(F.lit(f"each of the levels {a} and {b} of {group} needs a row"))
+    t = F.when((F.col("n1") == 0) | (F.col("n2") == 0), absent).otherwise(t)
     return (base.withColumn("t", t).withColumn("df", dof.cast("long"))
             .withColumn("p", dist.t_two_sided_p(F.col("t"), F.col("df")))
             .select("n1", "n2", "mean1", "mean2", "t", "df", "p"))
@@ -177,7 +179,7 @@ def anova_oneway(df: DataFrame, value_: str, group: str) -> DataFrame:
         F.sum(F.col("_n") * F.col("_v")).alias("ssw"))
     dfb = (F.col("k") - 1).cast("int")
     dfw = (F.col("n") - F.col("k")).cast("long")
-    f = F.try_divide(F.col("ssb") / dfb, F.col("ssw") / dfw)
+    f = F.try_divide(F.try_divide(F.col("ssb"), dfb), F.try_divide(F.col("ssw"), dfw))
     return (out.select("k", "n", "ssb", "ssw", dfb.alias("df_between"), dfw.alias("df_within"), f.alias("f"))
             .withColumn("p", dist.f_upper_p(F.col("f"), F.col("df_between"), F.col("df_within"))))
 

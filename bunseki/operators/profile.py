@@ -207,7 +207,8 @@ def kde(df: DataFrame, column: str, by: str, grid: int = 200) -> DataFrame:
     Bandwidth s·n^(−1/5); the grid spans min − 3h to max + 3h. Values are first
     collapsed to (group, value, count) and the grid (200 points per group,
     broadcast after a size check) is joined to them, so a large group's values
-    stay spread over many tasks; the kernel is then summed per point.
+    stay spread over many tasks; the kernel is then summed per point. A group whose
+    values are all equal has no bandwidth and gets a null density.
     """
     require_columns(df, [column, by])
     rows = df.select(c(by).alias(by), value(df, column).alias("_x")).filter(
@@ -222,9 +223,9 @@ def kde(df: DataFrame, column: str, by: str, grid: int = 200) -> DataFrame:
     step = ((F.col("_hi") + 3 * F.col("_h")) - start) / (grid - 1)
     points = points.withColumn("x", start + (F.col("point") - 1) * step)
     values = rows.groupBy(by, "_x").agg(F.count(F.lit(1)).alias("_w"))
-    z = (F.col("x") - F.col("_x")) / F.col("_h")
+    z = F.try_divide(F.col("x") - F.col("_x"), F.col("_h"))
     contrib = F.col("_w") * F.exp(-0.5 * z * z)
-    norm = (F.col("_n") / F.col("_total")) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
+    norm = F.try_divide(F.col("_n") / F.col("_total"), F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
     points = broadcast_if_small(points)
     return (values.join(points, by).groupBy(by, "point", "x", "_n", "_total", "_h").agg(F.sum(contrib).alias("_k"))
             .select(by, "point", "x", (norm * F.col("_k")).alias("density")))

@@ -182,14 +182,27 @@ def qq_normal(df: DataFrame, column: str) -> DataFrame:
     return pts.crossJoin(F.broadcast(line))
 
 
+def _inflation(products: np.ndarray) -> np.ndarray:
+    """1/(1 − R²) of each column on the others, from their products; infinite for a dependent column."""
+    scale = np.sqrt(np.diag(products))
+    r = products / np.outer(scale, scale)
+    if not np.all(np.isfinite(r)):
+        return np.full(len(r), np.nan)
+    rest = [np.delete(np.arange(len(r)), i) for i in range(len(r))]
+    left = np.array([1 - r[i, o] @ np.linalg.pinv(r[np.ix_(o, o)], hermitian=True) @ r[o, i] if len(o) else 1.0 for i, o in enumerate(rest)])
+    return np.where(left > 1e-10, 1 / np.maximum(left, 1e-10), np.inf)
+
+
 def vif(df: DataFrame, xs: Sequence[str]) -> DataFrame:
-    """Centred VIF, 1/(1 − R²) with an intercept, and the uncentred form without one, with bands."""
+    """Centred VIF, 1/(1 − R²) with an intercept, and the uncentred form without one, with bands.
+
+    Both are infinite for a column that the others determine.
+    """
     m = moments(df, xs)
     r = m.corr()
     g = m.cov + np.outer(m.mean, m.mean)  # raw second moments E[x xᵀ]
     with np.errstate(divide="ignore", invalid="ignore"):
-        centred = np.diag(np.linalg.pinv(r)) if np.all(np.isfinite(r)) else np.full(len(xs), np.nan)
-        uncentred = np.diag(g) * np.diag(np.linalg.pinv(g))
+        centred, uncentred = _inflation(r), _inflation(g)
     rows = []
     for i, n in enumerate(xs):
         vu = float(uncentred[i])

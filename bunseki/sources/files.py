@@ -166,11 +166,12 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
 
     UTF-8, comma separated; fields with commas, quotes, newlines or edge spaces
     are quoted with doubled inner quotes; null is an empty field and an empty
-    string is ``""``. Spaces are kept. The folder must not exist yet.
+    string is ``""``. Spaces are kept, and so are microseconds. The folder must not exist yet.
     """
     out = df.select(*[c(n) for n in columns]) if columns else df
     (out.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
      .option("encoding", "UTF-8").csv(path))
 
 
