@@ -165,10 +165,10 @@ def boosted_classify(df: DataFrame, features: Sequence[str], target: str, key: s
                      model_path: str | None = None) -> TreeModelFit:
     """Binary gradient-boosted trees (log loss) on the training rows, scoring the held-out rows.
 
-    Depth is capped at ceil(log2(num_leaves)) so no tree has more leaves than
+    Depth is capped at floor(log2(num_leaves)) so no tree has more leaves than
     allowed, and each leaf keeps at least ``min_leaf_rows`` training rows.
     """
-    depth = min(max_depth if max_depth > 0 else 30, math.ceil(math.log2(num_leaves)))
+    depth = min(max_depth if max_depth > 0 else 30, math.floor(math.log2(num_leaves)))
     data = _assemble(df, features, target)
     train, test = _split(data, key, test_size, seed)
     train = right_sized(train).persist()
@@ -183,7 +183,7 @@ def boosted_regress(df: DataFrame, features: Sequence[str], target: str, key: st
                     test_size: float = 0.2, seed: int = 42, min_leaf_rows: int = 20,
                     model_path: str | None = None) -> TreeModelFit:
     """Squared-loss gradient-boosted regression trees on the training rows."""
-    depth = min(max_depth if max_depth > 0 else 30, math.ceil(math.log2(num_leaves)))
+    depth = min(max_depth if max_depth > 0 else 30, math.floor(math.log2(num_leaves)))
     data = _assemble(df, features, target)
     train, test = _split(data, key, test_size, seed)
     train = right_sized(train).persist()

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from bunseki.operators import inference, profile, regression
+from bunseki.operators import cluster, inference, profile, regression
 from bunseki.sources.files import write_csv
 
 
@@ -39,3 +39,10 @@ def test_csv_keeps_microseconds(spark, tmp_path):
     kinds = "a timestamp, b timestamp_ntz"
     write_csv(spark.createDataFrame([times], kinds), str(tmp_path / "out"))
     assert tuple(spark.read.csv(str(tmp_path / "out"), header=True, schema=kinds).first()) == times
+
+
+def test_components_of_a_long_chain(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "_small_components", lambda *_: None)
+    nodes = spark.range(150).withColumnRenamed("id", "_pid")
+    edges = nodes.filter("_pid % 75 > 0").selectExpr("_pid", "_pid - 1 AS _pid_b")
+    assert {(r["_pid"], r["_comp"]) for r in cluster._components(edges, nodes).collect()} == {(i, i // 75 * 75) for i in range(150)}
