@@ -46,8 +46,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
     All windows of ``size`` template words of the items are hash-joined with every
     ``step``-th window of each document, which meets any shared run of size + step - 1
-    words. The alignments found are then checked word by word. A pair is reported
-    if at least ``similarity`` of the item's template words stand in the document in
+    words. The alignments found are then checked word by word, each for itself and with
+    those less than the item's length away, as words may be put in or left out. A pair is
+    reported if under one of them at least ``similarity`` of the item's template words stand in the document in
     place and its slots are filled consistently: one value of the item always
     becomes the same value of the document. ``filled_anew`` tells that some values differ.
     Windows that are mostly placeholders don't start a match. Null and empty texts and
@@ -59,20 +60,34 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
              .withColumn("item_words", F.split("item_text", " ")))
     literal = F.size(F.filter(F.split(F.rtrim("window"), " "), lambda w: ~w.isin("", NUMBER, UNIT, NAME)))
     keys = (items.select("item", F.size("item_words").alias("n"), F.posexplode(_windows(F.col("item_text"), size, 1)).alias("j", "window"))
-            .filter(literal * 2 >= F.least("n", F.lit(size))).select("item", "j", F.xxhash64("window").alias("key")))
+            .filter(literal * 2 >= F.least("n", F.lit(size))).select("item", "n", "j", F.xxhash64("window").alias("key")))
 
     texts = docs.select(c(id_col).alias("id"), _spaced(c(text_col)).alias("said")).filter("said != ''")
     windows = texts.select("id", F.posexplode(_windows(template(F.col("said")), size, step)).alias("i", "window"))
+    shift = F.col("i") - F.col("j")
+    # Alignments less than an item's length apart always share one of these overlapping stretches.
+    stretches = F.array(F.floor(shift / F.col("n")), F.floor(shift / F.col("n")) + 1)
     met = (windows.select("id", (F.col("i") * step).alias("i"), F.xxhash64("window").alias("key")).join(broadcast_if_small(keys), "key")
-           .groupBy("id", "item").agg(F.collect_set(F.col("i") - F.col("j")).alias("shifts")))
+           .select("id", "item", "n", shift.alias("shift"), F.explode(stretches).alias("stretch"))
+           .groupBy("id", "item", "n", "stretch").agg(F.array_sort(F.collect_set("shift")).alias("shifts"))
+           .groupBy("id").agg(F.collect_set(F.struct("item", "n", "shifts")).alias("met")))
     met = checkpoint(met)
 
-    # Written before the check, which reads each text's words many times and would else derive them each time.
-    found = checkpoint(texts.join(broadcast_if_small(met), "id").select(
-        "id", "item", "shifts", F.split(template(F.col("said")), " ").alias("words"), F.split("said", " ").alias("said")))
+    # Only the words around the alignments go on, written before the check, which reads them many times.
+    found = texts.join(broadcast_if_small(met), "id").select(
+        "id", "met", F.split(template(F.col("said")), " ").alias("words"), F.split("said", " ").alias("said"))
+    found = found.select("id", "words", "said", F.explode("met").alias("met")).select("id", "words", "said", "met.*")
+    first = F.greatest(F.element_at("shifts", 1), F.lit(0))
+    around = lambda words: F.slice(words, first + 1, F.element_at("shifts", -1) - first + F.col("n")).alias(words)
+    found = checkpoint(found.select("id", "item", F.transform("shifts", lambda s: s - first).alias("near"), around("words"), around("said")))
+    # Each alignment is judged by itself, and with those around it filling in what it lacks, the nearest first.
+    nearest = lambda s: F.transform(F.array_sort(F.transform("near", lambda t: F.struct(F.abs(t - s).alias("far"), t.alias("shift")))),
+                                    lambda x: x["shift"])
+    trials = F.array_distinct(F.concat(F.transform("near", lambda s: F.array(s)), F.transform("near", nearest)))
+    found = found.select("id", "item", "words", "said", F.explode(trials).alias("shifts"))
     found = found.join(broadcast_if_small(items.select("item", "item_words", "item_said")), "item")
     places = F.sequence(F.lit(1), F.size("item_words"))
-    # For each word of the item, where the document has it and a neighbour of it under one of the alignments, or null.
+    # For each word of the item, where the document has it and a neighbour of it under the first alignment that fits, or null.
     same = lambda q, p: F.coalesce(F.get("words", q - 1) == F.get("item_words", p - 1), F.lit(False))
     at = lambda p: F.get(F.filter(F.transform("shifts", lambda s: s + p), lambda q: same(q, p) & (
         same(q - 1, p - 1) | same(q + 1, p + 1) | (F.size("item_words") == 1))), F.lit(0))

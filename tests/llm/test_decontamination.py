@@ -17,3 +17,12 @@ def test_verbatim_refilled_and_clean_documents(spark):
     assert got == {(1, 70): False, (2, 70): True, (10, 70): False, (11, 74): False}
     assert leaks(docs.limit(0), items).count() == 0
     assert leaks(docs, items.limit(0)).count() == 0
+
+
+def test_a_similar_passage_does_not_hide_a_question(spark):
+    item = "A farmer has 12 cows and buys 12 goats at the market in spring, so how many animals live on the farm now?"
+    like = "The farmer has 7 cows and buys 9 goats at the market in autumn."
+    docs = spark.createDataFrame([(1, f"{FILL}{like} {FILL * 9}{item}"), (2, f"{like} {item} {like}"), (3, f"{like} {FILL} {like}")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {(r.doc_id, r.share, r.filled_anew) for r in leaks(docs, items).collect()} == {(1, 1.0, False), (2, 1.0, False)}
