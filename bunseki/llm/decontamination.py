@@ -32,42 +32,51 @@ def _spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
-def _windows(text: Column, size: int, step: int) -> Column:
-    """Every ``step``-th run of ``size`` words; a text of fewer words is one run. One pass over the text, whatever its length."""
-    text = F.concat(text, F.lit(" "))
+def _windows(text: Column, size: int) -> Column:
+    """Every run of ``size`` words, one for each word that starts one. One pass over the text, whatever its length."""
     word = "[^ ]*+ "
-    found = F.regexp_extract_all(text, F.lit(f"(?=({word * size})){word * step}"), F.lit(1))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(text))
+    return F.regexp_extract_all(F.concat(text, F.lit(" ")), F.lit(f"(?=({word * size})){word}"), F.lit(1))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-          item_text_col: str = "text", size: int = 8, step: int = 4, similarity: float = 0.8) -> DataFrame:
+          item_text_col: str = "text", size: int = 8, similarity: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: (id_col, item_col, share, filled_anew).
 
-    All windows of ``size`` template words of the items are hash-joined with every
-    ``step``-th window of each document, which meets any shared run of size + step - 1
-    words. The alignments found are then checked word by word, each for itself and with
-    those less than the item's length away, as words may be put in or left out. A pair is
-    reported if under one of them at least ``similarity`` of the item's template words stand in the document in
-    place and its slots are filled consistently: one value of the item always
+    All windows of template words of the items are hash-joined with all those of the
+    documents. If ``similarity`` of an item's words stand in a text, the others part them
+    into runs, of which the longest has a certain length at least. That is the item's
+    window, or ``size`` words if it is longer, so that no such text is missed.
+
+    The alignments found are then checked word by word, each for itself and with those
+    less than the item's length away, as words may be put in or left out. A pair is
+    reported if under one of them at least ``similarity`` of the item's template words
+    stand in the document in place and its slots are filled consistently: one value of the item always
     becomes the same value of the document. ``filled_anew`` tells that some values differ.
-    Windows that are mostly placeholders don't start a match. Null and empty texts and
-    items match nothing; an item shorter than a window matches only a text that is no longer.
+    A window without any word besides placeholders doesn't start a match. Null and empty texts and items match nothing.
     Repeated rows are reported once.
     """
     items = (benchmark.select(c(item_col).alias("item"), _spaced(c(item_text_col)).alias("said")).filter("said != ''")
              .select("item", template(F.col("said")).alias("item_text"), F.split("said", " ").alias("item_said"))
              .withColumn("item_words", F.split("item_text", " ")))
-    literal = F.size(F.filter(F.split(F.rtrim("window"), " "), lambda w: ~w.isin("", NUMBER, UNIT, NAME)))
-    keys = (items.select("item", F.size("item_words").alias("n"), F.posexplode(_windows(F.col("item_text"), size, 1)).alias("j", "window"))
-            .filter(literal * 2 >= F.least("n", F.lit(size))).select("item", "n", "j", F.xxhash64("window").alias("key")))
+    # With so many words of an item changed, the longest run between them has at least ``run`` words.
+    n = F.size("item_words")
+    changed = F.floor(n * (1 - similarity) + 1e-9)
+    run = F.least(F.ceil((n - changed) / (changed + 1)), F.lit(size)).cast("int")
+    literal = lambda words: F.exists(words, lambda w: ~w.isin("", NUMBER, UNIT, NAME))
+    keys = (items.select("item", n.alias("n"), run.alias("run"), "item_words",
+                         F.explode(F.sequence(F.lit(0), n - run)).alias("j"))
+            .withColumn("window", F.slice("item_words", F.col("j") + 1, F.col("run"))).filter(literal("window")))
+    runs = sorted(r.run for r in keys.select("run").distinct().collect()) or [size]
+    keys = keys.select("item", "n", "j", F.xxhash64(F.concat(F.array_join("window", " "), F.lit(" "))).alias("key"))
 
     texts = docs.select(c(id_col).alias("id"), _spaced(c(text_col)).alias("said")).filter("said != ''")
-    windows = texts.select("id", F.posexplode(_windows(template(F.col("said")), size, step)).alias("i", "window"))
+    windows = texts.select("id", template(F.col("said")).alias("template"))
+    windows = windows.select("id", F.explode(F.array(*[_windows(F.col("template"), k) for k in runs])).alias("windows"))
+    windows = windows.select("id", F.posexplode("windows").alias("i", "window"))
     shift = F.col("i") - F.col("j")
     # Alignments less than an item's length apart always share one of these overlapping stretches.
     stretches = F.array(F.floor(shift / F.col("n")), F.floor(shift / F.col("n")) + 1)
-    met = (windows.select("id", (F.col("i") * step).alias("i"), F.xxhash64("window").alias("key")).join(broadcast_if_small(keys), "key")
+    met = (windows.select("id", "i", F.xxhash64("window").alias("key")).join(broadcast_if_small(keys), "key")
            .select("id", "item", "n", shift.alias("shift"), F.explode(stretches).alias("stretch"))
            .groupBy("id", "item", "n", "stretch").agg(F.array_sort(F.collect_set("shift")).alias("shifts"))
            .groupBy("id").agg(F.collect_set(F.struct("item", "n", "shifts")).alias("met")))
@@ -83,14 +92,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     # Each alignment is judged by itself, and with those around it filling in what it lacks, the nearest first.
     nearest = lambda s: F.transform(F.array_sort(F.transform("near", lambda t: F.struct(F.abs(t - s).alias("far"), t.alias("shift")))),
                                     lambda x: x["shift"])
-    trials = F.array_distinct(F.concat(F.transform("near", lambda s: F.array(s)), F.transform("near", nearest)))
-    found = found.select("id", "item", "words", "said", F.explode(trials).alias("shifts"))
+    trials = lambda shifts, whole: F.transform("near", lambda s: F.struct(F.lit(whole).alias("whole"), shifts(s).alias("shifts")))
+    trials = F.array_distinct(F.concat(trials(F.array, True), trials(F.array, False), trials(nearest, False)))
+    found = found.select("id", "item", "words", "said", F.explode(trials).alias("trial")).select("id", "item", "words", "said", "trial.*")
     found = found.join(broadcast_if_small(items.select("item", "item_words", "item_said")), "item")
     places = F.sequence(F.lit(1), F.size("item_words"))
-    # For each word of the item, where the document has it and a neighbour of it under the first alignment that fits, or null.
+    # For each word of the item, where the document has it under the first alignment that fits, or null. Unless the
+    # alignment is taken as a whole, a neighbour must stand there too, as words beyond a shift agree by chance.
     same = lambda q, p: F.coalesce(F.get("words", q - 1) == F.get("item_words", p - 1), F.lit(False))
     at = lambda p: F.get(F.filter(F.transform("shifts", lambda s: s + p), lambda q: same(q, p) & (
-        same(q - 1, p - 1) | same(q + 1, p + 1) | (F.size("item_words") == 1))), F.lit(0))
+        F.col("whole") | same(q - 1, p - 1) | same(q + 1, p + 1))), F.lit(0))
     pairs = F.transform(places, lambda p: F.struct(F.element_at("item_words", p).alias("kind"), F.element_at("item_said", p).alias("old"),
                                                    F.get("said", at(p) - 1).alias("new")))
     slots = F.array_distinct(F.filter("pairs", lambda x: x["new"].isNotNull() & x["kind"].contains("<")))

@@ -14,7 +14,7 @@ def test_verbatim_refilled_and_clean_documents(spark):
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id long, text string, item string, words int")
     items = spark.createDataFrame([(70, ITEM), (71, None), (72, ""), (73, "1 2 3 4 5 6 7 8 9 10"), (74, "Short one!")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.filled_anew for r in leaks(docs, items).collect()}
-    assert got == {(1, 70): False, (2, 70): True, (10, 70): False, (11, 74): False}
+    assert got == {(1, 70): False, (2, 70): True, (5, 70): False, (10, 70): False, (11, 74): False}
     assert leaks(docs.limit(0), items).count() == 0
     assert leaks(docs, items.limit(0)).count() == 0
 
@@ -26,3 +26,16 @@ def test_a_similar_passage_does_not_hide_a_question(spark):
                                  "doc_id long, text string")
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert {(r.doc_id, r.share, r.filled_anew) for r in leaks(docs, items).collect()} == {(1, 1.0, False), (2, 1.0, False)}
+
+
+def test_questions_with_a_fifth_of_the_words_changed_are_found_at_any_place(spark):
+    long = "why did the old sailor never tell his young wife where he had hidden the silver coins".split()
+    cases = {17: (long, [8]), 15: (long[:15], [7]), 16: (long[:16], [3, 7, 11]), 10: (long[:10], [3, 6])}
+    rows = []
+    for n, (said, places) in cases.items():
+        changed = " ".join("other" if p in places else w for p, w in enumerate(said))
+        rows += [(10 * n + k, "so " * k + changed + " and so on") for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(n, " ".join(said)) for n, (said, _) in cases.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaks(docs, items).collect()}
+    assert {(10 * n + k, n) for n in cases for k in range(4)} <= got
