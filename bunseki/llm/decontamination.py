@@ -52,7 +52,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     reported if under one of them at least ``similarity`` of the item's template words
     stand in the document in place and its slots are filled consistently: one value of the item always
     becomes the same value of the document. ``filled_anew`` tells that some values differ.
-    A window without any word besides placeholders doesn't start a match. Null and empty texts and items match nothing.
+    A window without any word besides placeholders is looked up as it is written, since its
+    template stands in every row of numbers. Null and empty texts and items match nothing.
     Repeated rows are reported once.
     """
     items = (benchmark.select(c(item_col).alias("item"), _spaced(c(item_text_col)).alias("said")).filter("said != ''")
@@ -63,15 +64,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     changed = F.floor(n * (1 - similarity) + 1e-9)
     run = F.least(F.ceil((n - changed) / (changed + 1)), F.lit(size)).cast("int")
     literal = lambda words: F.exists(words, lambda w: ~w.isin("", NUMBER, UNIT, NAME))
-    keys = (items.select("item", n.alias("n"), run.alias("run"), "item_words",
+    keys = (items.select("item", n.alias("n"), run.alias("run"), "item_words", F.transform("item_said", F.lower).alias("written"),
                          F.explode(F.sequence(F.lit(0), n - run)).alias("j"))
-            .withColumn("window", F.slice("item_words", F.col("j") + 1, F.col("run"))).filter(literal("window")))
-    runs = sorted(r.run for r in keys.select("run").distinct().collect()) or [size]
+            .withColumn("window", F.slice("item_words", F.col("j") + 1, F.col("run"))).withColumn("as_written", ~literal("window"))
+            .withColumn("window", F.when(F.col("as_written"), F.slice("written", F.col("j") + 1, F.col("run"))).otherwise(F.col("window"))))
+    forms = sorted(map(tuple, keys.select("as_written", "run").distinct().collect())) or [(False, size)]
     keys = keys.select("item", "n", "j", F.xxhash64(F.concat(F.array_join("window", " "), F.lit(" "))).alias("key"))
 
     texts = docs.select(c(id_col).alias("id"), _spaced(c(text_col)).alias("said")).filter("said != ''")
-    windows = texts.select("id", template(F.col("said")).alias("template"))
-    windows = windows.select("id", F.explode(F.array(*[_windows(F.col("template"), k) for k in runs])).alias("windows"))
+    windows = texts.select("id", template(F.col("said")).alias("template"), F.lower("said").alias("written"))
+    windows = windows.select("id", F.explode(F.array(*[_windows(F.col("written" if w else "template"), k) for w, k in forms])).alias("windows"))
     windows = windows.select("id", F.posexplode("windows").alias("i", "window"))
     shift = F.col("i") - F.col("j")
     # Alignments less than an item's length apart always share one of these overlapping stretches.
@@ -106,7 +108,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
                                                    F.get("said", at(p) - 1).alias("new")))
     slots = F.array_distinct(F.filter("pairs", lambda x: x["new"].isNotNull() & x["kind"].contains("<")))
     found = found.withColumn("pairs", pairs).withColumn("slots", slots)
-    share = F.size(F.filter("pairs", lambda x: x["new"].isNotNull())) / F.size("pairs")
+    # Any row of numbers has the template of an item without words, so there only equal values count.
+    share = F.size(F.filter("pairs", lambda x: x["new"].isNotNull() & (literal("item_words") | (x["new"] == x["old"])))) / F.size("pairs")
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["old"])))
     return (found.filter((share >= similarity) & consistent)
             .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))

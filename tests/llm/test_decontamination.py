@@ -39,3 +39,11 @@ def test_questions_with_a_fifth_of_the_words_changed_are_found_at_any_place(spar
     items = spark.createDataFrame([(n, " ".join(said)) for n, (said, _) in cases.items()], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in leaks(docs, items).collect()}
     assert {(10 * n + k, n) for n in cases for k in range(4)} <= got
+
+
+def test_short_questions_and_rows_of_numbers_within_a_page(spark):
+    said = {1: "What is the capital of France?", 2: "Compute 12 + 30 * 8 - 4 = ?", 3: "3 1 4 1 5 9 2 6", 4: "Who wrote the opera about the barber?"}
+    rows = [(10 * i + k, "so " * k + t + " " + FILL) for i, t in said.items() for k in range(4)] + [(1, "3 1 4 7 5 8 2 0 " * 9), (2, FILL * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame(list(said.items()), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks(docs, items).collect()} == {(10 * i + k, i) for i in said for k in range(4)}
