@@ -135,10 +135,11 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
              per_label: int = 300, longest: int = 50_000, keep: Sequence[str] = ()) -> DataFrame:
     """Most likely language of every whole text, and its mean probability over the text's words.
 
-    Returns (id_col, *keep, lang_pred, score). The field is fitted on a sample of the rows
+    Returns (id_col, *keep, lang_pred, score, clarity). Clarity is the mean of each word's own
+    highest probability, which a text in several languages keeps high. The field is fitted on a sample of the rows
     where ``learn`` is true and a language is given: about ``per_label`` texts of
     each language, of at most ``longest`` characters. Prediction reads the text only.
-    Null texts and texts without a letter get ``und`` and score 0, as does every
+    Null texts and texts without a letter get ``und``, score 0 and clarity 0, as does every
     text when no row has a language. Repeated rows are predicted each.
     """
     sample = training_sample(docs, learn, text_col, label_col, per_label, longest).collect()
@@ -149,9 +150,9 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
     names = [id_col, *keep, *([] if text_col in keep else [text_col])]
     at = names.index(text_col)
 
-    def rated(texts: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
-        """Language and probability of each text; only scores are kept for all texts at once, as features take far more room."""
-        found, sure = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    def rated(texts: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, probability and clarity of each text; only scores are kept for all texts at once, as features take far more room."""
+        found, sure, clear = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         scores, counts = [], []
         for piece in row_slices(texts, size=FEATURE_BYTES):
             words = features(piece.column(0))
@@ -161,25 +162,28 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
         if counts.any():
             chances, _ = posteriors(np.concatenate(scores), counts, moves)
             some = np.flatnonzero(counts)
-            mean = np.add.reduceat(chances, (np.cumsum(counts) - counts)[some], axis=0) / counts[some, None]
-            for i, k, p in zip(some.tolist(), mean.argmax(axis=1).tolist(), mean.max(axis=1).tolist()):
+            first = (np.cumsum(counts) - counts)[some]
+            mean = np.add.reduceat(chances, first, axis=0) / counts[some, None]
+            best = np.add.reduceat(chances.max(axis=1), first) / counts[some]
+            for i, k, p, b in zip(some.tolist(), mean.argmax(axis=1).tolist(), mean.max(axis=1).tolist(), best.tolist()):
                 if counts[i] > 3 or any(map(str.isalpha, texts.column(0)[i].as_py())):
-                    found[i], sure[i] = labels[k], min(1.0, p)
-        return found, sure
+                    found[i], sure[i], clear[i] = labels[k], min(1.0, p), min(1.0, b)
+        return found, sure, clear
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             texts = pa.record_batch([pc.fill_null(whole.column(at).cast(pa.string()), "")], ["text"])
-            done = [rated(some) for some in row_slices(texts, size=SCORED_BYTES)] if labels else [([UNKNOWN] * len(texts), np.zeros(len(texts)))]
-            found, sure = zip(*done) if len(texts) else ((), ())
+            done = [rated(some) for some in row_slices(texts, size=SCORED_BYTES)] if labels else [
+                ([UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts)))]
+            found, sure, clear = zip(*done) if len(texts) else ((), (), ())
             yield pa.RecordBatch.from_arrays([*whole.columns[:1 + len(keep)], pa.array([x for f in found for x in f], pa.string()),
-                                              pa.array(np.concatenate([np.zeros(0), *sure]))], out)
+                                              *[pa.array(np.concatenate([np.zeros(0), *x])) for x in (sure, clear)]], out)
 
     # Columns travel under numbered names, so that none clashes with another.
     rows = docs.select(*[c(name).alias(f"c{i}") for i, name in enumerate(names)])
     kinds = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:1 + len(keep)]]
-    out = [*rows.columns[:1 + len(keep)], "lang_pred", "score"]
-    return rows.mapInArrow(predicted, ", ".join([*kinds, "lang_pred string", "score double"])).toDF(id_col, *keep, *out[-2:])
+    out = [*rows.columns[:1 + len(keep)], "lang_pred", "score", "clarity"]
+    return rows.mapInArrow(predicted, ", ".join([*kinds, "lang_pred string", "score double", "clarity double"])).toDF(id_col, *keep, *out[-3:])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

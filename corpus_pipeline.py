@@ -18,14 +18,14 @@ from bunseki.llm.pii import personal_data
 from bunseki.llm.simhash import near_duplicates
 from bunseki.plans.common import materialize, table
 
-LEAST_SURE = 0.5
+LEAST_CLEAR = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose words agree on a language; it fills in a missing ``lang``."""
+    """Documents whose words are of recognisable languages, one or several; the main one fills in a missing ``lang``."""
     rated = identify(docs.withColumn("known", F.col("lang")), F.lit(True), label_col="known",
                      keep=["text", "lang", "source", "n_chars"])
-    kept = rated.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE))
+    kept = rated.filter((F.col("lang_pred") != UNKNOWN) & (F.col("clarity") >= LEAST_CLEAR))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

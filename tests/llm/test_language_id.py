@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bunseki.llm import language_id
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ta", "ré"], "bb": ["sch", "ung", "ber", "ö", "heit"], "cc": ["ing", "the", "ly", "wh", "ea"]}
@@ -61,3 +62,13 @@ def test_posteriors_equal_a_sum_over_all_labellings():
         pairs += moved / total
         at += n
     assert np.allclose(expected, pairs, atol=1e-6)
+
+
+def test_texts_in_several_languages_stay_in_the_corpus(spark):
+    rng = random.Random(3)
+    rows = [(i, text(rng, lang, 30), lang) for i in range(300) for lang in [rng.choice(list(SYLLABLES))]]
+    mixed = " ".join(text(rng, lang, 40) for lang in SYLLABLES)
+    docs = spark.createDataFrame([(i, t, lang, "x", len(t)) for i, t, lang in [*rows, (300, mixed, None), (301, "12 !?", None)]],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert 300 in kept and 301 not in kept
