@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -19,7 +20,6 @@ from bunseki.plans.common import table
 CONTEXTS = 1 << 16
 SLICE_BYTES, PART_BYTES, SAMPLE_BYTES = 8 << 20, 24 << 20, 4 << 20
 BUCKETS = 32
-BINS = 80
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -179,10 +179,15 @@ def _bucket(count: np.ndarray) -> np.ndarray:
     return np.frexp(count.astype(float))[1].clip(0, BUCKETS - 1)
 
 
+def bins(total: int) -> int:
+    """Number of bins that reach down to one occurrence among ``total``."""
+    return 2 + math.ceil(4 * math.log2(max(total, 1)))
+
+
 def _bin(share: np.ndarray) -> np.ndarray:
     """0 for zero, then four bins per halving of a relative frequency."""
     with np.errstate(divide="ignore"):
-        return np.where(share > 0, 1 + np.rint(-4 * np.log2(share)).clip(0, BINS - 2), 0).astype(np.int64)
+        return np.where(share > 0, 1 + np.rint(-4 * np.log2(share)), 0).astype(np.int64)
 
 
 def _held_out_counts(items: Iterator[tuple[int, bytes]], totals: Totals) -> Iterator[np.ndarray]:
@@ -193,8 +198,9 @@ def _held_out_counts(items: Iterator[tuple[int, bytes]], totals: Totals) -> Iter
     seen = contexts[context][learned]
     pair = (pairs[learned] - 1) / np.maximum(seen - 1, 1)
     word = (words[learned] - 1) / max(1, contexts.sum() - 1)
-    cell = (_bucket(seen - 1) * BINS + _bin(pair)) * BINS + _bin(word)
-    yield np.append(np.bincount(cell, minlength=BUCKETS * BINS * BINS), (1 / words[learned]).sum())
+    n = bins(contexts.sum())
+    cell = (_bucket(seen - 1) * n + _bin(pair)) * n + _bin(word)
+    yield np.append(np.bincount(cell, minlength=BUCKETS * n * n), (1 / words[learned]).sum())
 
 
 def mixture_weights(counts: np.ndarray, unknown: float, rounds: int = 60) -> np.ndarray:
@@ -202,7 +208,8 @@ def mixture_weights(counts: np.ndarray, unknown: float, rounds: int = 60) -> np.
 
     ``counts`` is indexed by bucket, pair bin and word bin. An empty bucket keeps the weights of all contexts together.
     """
-    value = np.where(np.arange(BINS) > 0, 2.0 ** (-(np.arange(BINS) - 1) / 4), 0)
+    n = np.arange(counts.shape[-1])
+    value = np.where(n > 0, 2.0 ** (-(n - 1) / 4), 0)
     shares = np.stack(np.broadcast_arrays(value[:, None], value[None, :], unknown), axis=-1)
     weights = np.full((BUCKETS + 1, 3), 1 / 3)
     counts = np.concatenate([counts, counts.sum(axis=0, keepdims=True)]).astype(float)
@@ -270,7 +277,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     totals = Totals(contexts, frequent, words, pairs)
     held_out = dealt.mapPartitions(lambda items: _held_out_counts(items, totals)).treeReduce(np.add)
     distinct = round(held_out[-1])
-    weights = mixture_weights(held_out[:-1].reshape(BUCKETS, BINS, BINS), 1 / (distinct + 1))
+    weights = mixture_weights(held_out[:-1].reshape(BUCKETS, bins(contexts.sum()), -1), 1 / (distinct + 1))
     scored = dealt.mapPartitions(lambda items: _scored(items, totals, weights, distinct)).groupByKey().values().flatMap(_merged)
     kind = rows.schema["id"].dataType.simpleString()
     return spark.createDataFrame(scored, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +53,11 @@ def test_no_rows_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(docs, F.lit(False)).first().n_known == 0
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_the_rarest_words_keep_their_share_in_large_corpora():
+    for total in (1, 2, 1000, 5_000_000_000):
+        n = language_model.bins(total)
+        lowest = int(language_model._bin(np.array([1 / total]))[0])
+        assert lowest < n
+        assert math.isclose(2 ** (-(lowest - 1) / 4), 1 / total, rel_tol=0.1)
