@@ -17,7 +17,6 @@ from bunseki.functions.columns import c
 from bunseki.llm.common import RangeHash, mixed, row_slices, spaced_buffer
 from bunseki.plans.common import table
 
-CONTEXTS = 1 << 16
 SLICE_BYTES, PART_BYTES, SAMPLE_BYTES = 8 << 20, 24 << 20, 4 << 20
 BUCKETS = 32
 
@@ -40,10 +39,19 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, counts + 1
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """Keys of all tokens: 48 bits of the word's hash and 16 of the previous word's."""
-    before = np.concatenate([[np.uint64(0)], words[:-1]])  # an end token opens the next text
-    return (words & ~np.uint64(CONTEXTS - 1)) | (mixed(before) >> np.uint64(48))
+def _before(words: np.ndarray) -> np.ndarray:
+    """The token before each; an end token opens the next text."""
+    return np.concatenate([np.zeros(1, np.uint64), words])[:len(words)]
+
+
+def _pairs(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Keys of all tokens with the tokens before them."""
+    return words ^ mixed(before + np.uint64(1))
+
+
+def _place(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The task of each hash."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
 @dataclass
@@ -59,31 +67,30 @@ class Frequent:
 
     @classmethod
     def of(cls, texts: pa.Array, parts: int) -> Frequent:
-        keys = _pairs(tokens(texts)[0])
+        words = tokens(texts)[0]
 
         def frequent(of: np.ndarray) -> np.ndarray:
             found, counts = np.unique(of, return_counts=True)
             return found[counts > max(20, len(of) / (8 * parts))]
 
-        return cls(frequent(keys >> np.uint64(16)), frequent(keys))
+        return cls(frequent(words), frequent(_pairs(words, _before(words))))
 
-    def part(self, keys: np.ndarray, name: int, parts: int) -> np.ndarray:
+    def part(self, words: np.ndarray, pairs: np.ndarray, name: int, parts: int) -> np.ndarray:
         """The task of each occurrence: by word, by pair for a frequent word, in turn for a frequent pair."""
-        words = keys >> np.uint64(16)
-        by = mixed(np.where(np.isin(words, self.words), keys, words) + np.uint64(1))
-        spread = np.isin(keys, self.pairs)
+        by = mixed(np.where(np.isin(words, self.words), pairs, words) + np.uint64(1))
+        spread = np.isin(pairs, self.pairs)
         by[spread] = mixed(np.arange(spread.sum(), dtype=np.uint64) // np.uint64(4096) + np.uint64(name))
-        return ((by >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        return _place(by, parts)
 
-    def count(self, keys: np.ndarray) -> np.ndarray:
+    def count(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """Occurrences of each listed word, then of each listed pair."""
         return np.concatenate([np.bincount(np.searchsorted(listed, of[np.isin(of, listed)]), minlength=len(listed))
-                               for listed, of in ((self.words, keys >> np.uint64(16)), (self.pairs, keys))]).astype(np.int64)
+                               for listed, of in ((self.words, words), (self.pairs, pairs))]).astype(np.int64)
 
 
 @dataclass
 class Slice:
-    """What one slice of documents has for one part: occurrences in document order, all with their keys.
+    """What one slice of documents has for one part: occurrences in document order, each with the token before it.
 
     ``docs`` are places within the slice, ``counts`` their numbers of occurrences here, ``learn``
     packed flags of all documents of the slice.
@@ -93,7 +100,8 @@ class Slice:
     learn: np.ndarray
     docs: np.ndarray
     counts: np.ndarray
-    keys: np.ndarray
+    words: np.ndarray
+    before: np.ndarray
 
 
 def _deal(rows: DataFrame, parts: int, frequent: Frequent) -> RDD:
@@ -106,8 +114,8 @@ def _deal(rows: DataFrame, parts: int, frequent: Frequent) -> RDD:
         for whole in batches:
             for batch in row_slices(whole, size=SLICE_BYTES):
                 words, lengths = tokens(batch.column("text"))
-                keys, name = _pairs(words), int(mixed(batch.column("row").to_numpy()[:1].astype(np.uint64))[0])
-                part = frequent.part(keys, name, parts)
+                before, name = _before(words), int(mixed(batch.column("row").to_numpy()[:1].astype(np.uint64))[0])
+                part = frequent.part(words, _pairs(words, before), name, parts)
                 doc = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
                 order = np.argsort(part, kind="stable")
                 bounds = np.searchsorted(part[order], np.arange(parts + 1))
@@ -117,7 +125,7 @@ def _deal(rows: DataFrame, parts: int, frequent: Frequent) -> RDD:
                     here = order[bounds[p]:bounds[p + 1]]
                     first = np.flatnonzero(np.diff(doc[here], prepend=np.uint32(2 ** 32 - 1)))
                     out.append((int(p), pickle.dumps((name, learn, doc[here][first], np.diff(first, append=len(here)).astype(np.uint32),
-                                                      keys[here]))))
+                                                      words[here], before[here]))))
                 parts_, packed = zip(*out)
                 yield pa.RecordBatch.from_arrays([pa.array(parts_, pa.int32()), pa.array(packed, pa.binary())], ["part", "packed"])
 
@@ -126,9 +134,9 @@ def _deal(rows: DataFrame, parts: int, frequent: Frequent) -> RDD:
 
 
 def _slices(items: Iterator[tuple[int, bytes]]) -> tuple[list[Slice], list[tuple]]:
-    """The slices of one task, and the descriptions of slices it was dealt."""
+    """The slices of one task, and what else it was dealt: descriptions of slices (4 fields), words with or without counts (2 fields)."""
     loaded = [pickle.loads(packed) for _, packed in items]
-    return [Slice(*x) for x in loaded if len(x) == 5], [x for x in loaded if len(x) == 4]
+    return [Slice(*x) for x in loaded if len(x) == 6], [x for x in loaded if len(x) != 6]
 
 
 def _learned(slices: list[Slice]) -> np.ndarray:
@@ -137,41 +145,70 @@ def _learned(slices: list[Slice]) -> np.ndarray:
 
 
 def _fixed_counts(items: Iterator[tuple[int, bytes]], frequent: Frequent) -> Iterator[np.ndarray]:
-    """Training occurrences of each context, then of the frequent words and pairs."""
+    """Training occurrences of all tokens, then of each frequent word and pair."""
     slices, _ = _slices(items)
-    total = np.zeros(CONTEXTS + len(frequent.words) + len(frequent.pairs), np.int64)
+    total = np.zeros(1 + len(frequent.words) + len(frequent.pairs), np.int64)
     for s in slices:
-        keys = s.keys[_learned([s])]
-        total[:CONTEXTS] += np.bincount((keys & np.uint64(CONTEXTS - 1)).astype(np.int64), minlength=CONTEXTS)
-        total[CONTEXTS:] += frequent.count(keys)
+        learned = _learned([s])
+        words, before = s.words[learned], s.before[learned]
+        total += np.append(len(words), frequent.count(words, _pairs(words, before)))
     yield total
 
 
 @dataclass
 class Totals:
-    """Counts that every task needs: of all contexts, and of what is frequent."""
+    """Counts that every task needs: of all tokens, and of what is frequent."""
 
-    contexts: np.ndarray
+    tokens: int
     frequent: Frequent
     words: np.ndarray
     pairs: np.ndarray
 
 
-def _counts(slices: list[Slice], totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorting order of all occurrences, and in that order their contexts, pair counts and word counts."""
-    keys = np.concatenate([np.zeros(0, np.uint64), *[s.keys for s in slices]])
-    order = np.argsort(keys)
-    keys, learned = keys[order], _learned(slices)[order]
+def _joined(slices: list[Slice], field: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *[getattr(s, field) for s in slices]])
+
+
+def _asked(task: int, items: Iterator[tuple[int, bytes]], frequent: Frequent, parts: int) -> Iterator[tuple[int, bytes]]:
+    """(part, (task, words)): the words that stand before those of one task, for the parts that count them."""
+    words = np.setdiff1d(_joined(_slices(items)[0], "before"), frequent.words)
+    place = _place(mixed(words + np.uint64(1)), parts)
+    yield from ((int(p), pickle.dumps((task, words[place == p]))) for p in np.unique(place))
+
+
+def _answered(items: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+    """(task, (words, counts)): training occurrences of the words each task asked for."""
+    slices, others = _slices(items)
+    words, at = np.unique(_joined(slices, "words"), return_inverse=True)
+    counts = np.bincount(at, _learned(slices), minlength=len(words)).astype(np.int64)
+    yield from ((x[0], pickle.dumps((x[1], counts[np.searchsorted(words, x[1])]))) for x in others if len(x) == 2)
+
+
+def _with_contexts(dealt: RDD, frequent: Frequent, parts: int) -> RDD:
+    """``dealt``, and for each part how often the words before its own occur.
+
+    Every token of a text but the last has a successor, and the last opens the next text, so a
+    context is as frequent as its word. Equally partitioned data are united without another shuffle.
+    """
+    asked = dealt.mapPartitionsWithIndex(lambda task, items: _asked(task, items, frequent, parts)).partitionBy(parts, int)
+    return dealt.union(dealt.union(asked).mapPartitions(_answered).partitionBy(parts, int))
+
+
+def _counts(slices: list[Slice], others: list[tuple], totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Training counts of the context, the pair and the word of all occurrences."""
+    words, before, learned = _joined(slices, "words"), _joined(slices, "before"), _learned(slices)
 
     def total(of: np.ndarray, frequent: np.ndarray, known: np.ndarray) -> np.ndarray:
-        first = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]])) if len(of) else np.zeros(0, np.int64)
-        sums = np.add.reduceat(learned, first, dtype=np.int64) if len(of) else first
-        listed = np.isin(of[first], frequent)
-        sums[listed] = known[np.searchsorted(frequent, of[first][listed])]
-        return np.repeat(sums, np.diff(first, append=len(of)))
+        keys, at = np.unique(of, return_inverse=True)
+        sums = np.bincount(at, learned, minlength=len(keys)).astype(np.int64)
+        listed = np.isin(keys, frequent)
+        sums[listed] = known[np.searchsorted(frequent, keys[listed])]
+        return sums[at]
 
-    return (order, (keys & np.uint64(CONTEXTS - 1)).astype(np.int64), total(keys, totals.frequent.pairs, totals.pairs),
-            total(keys >> np.uint64(16), totals.frequent.words, totals.words))
+    known, counts = (np.concatenate(x) for x in zip((totals.frequent.words, totals.words), *[x for x in others if len(x) == 2]))
+    order = np.argsort(known)
+    contexts = counts[order][np.searchsorted(known[order], before)] if len(before) else np.zeros(0, np.int64)
+    return (contexts, total(_pairs(words, before), totals.frequent.pairs, totals.pairs), total(words, totals.frequent.words, totals.words))
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
@@ -192,13 +229,13 @@ def _bin(share: np.ndarray) -> np.ndarray:
 
 def _held_out_counts(items: Iterator[tuple[int, bytes]], totals: Totals) -> Iterator[np.ndarray]:
     """Occurrences by context bucket, pair bin and word bin, each judged by the counts without itself; last, distinct words."""
-    slices, _ = _slices(items)
-    order, context, pairs, words = _counts(slices, totals)
-    learned, contexts = _learned(slices)[order], totals.contexts
-    seen = contexts[context][learned]
+    slices, others = _slices(items)
+    contexts, pairs, words = _counts(slices, others, totals)
+    learned = _learned(slices)
+    seen = contexts[learned]
     pair = (pairs[learned] - 1) / np.maximum(seen - 1, 1)
-    word = (words[learned] - 1) / max(1, contexts.sum() - 1)
-    n = bins(contexts.sum())
+    word = (words[learned] - 1) / max(1, totals.tokens - 1)
+    n = bins(totals.tokens)
     cell = (_bucket(seen - 1) * n + _bin(pair)) * n + _bin(word)
     yield np.append(np.bincount(cell, minlength=BUCKETS * n * n), (1 / words[learned]).sum())
 
@@ -224,19 +261,19 @@ def mixture_weights(counts: np.ndarray, unknown: float, rounds: int = 60) -> np.
 
 def _scored(items: Iterator[tuple[int, bytes]], totals: Totals, weights: np.ndarray, distinct: int) -> Iterator[tuple]:
     """(slice, its description) and (slice, sums per document) of what one task holds."""
-    slices, described = _slices(items)
-    yield from ((d[0], d[1:]) for d in described)
-    order, context, pairs, words = _counts(slices, totals)
-    total, seen = totals.contexts.sum(), totals.contexts[context]
+    slices, others = _slices(items)
+    yield from ((d[0], d[1:]) for d in others if len(d) == 4)
+    seen, pairs, words = _counts(slices, others, totals)
+    total = totals.tokens
     mix = weights[_bucket(seen)]
-    values = np.empty((3, len(order)))
-    values[0, order] = np.log10((words + 1) / (total + distinct + 1))
-    values[1, order] = np.log10(mix[:, 0] * pairs / np.maximum(seen, 1) + mix[:, 1] * words / max(total, 1) + mix[:, 2] / (distinct + 1))
-    values[2, order] = words > 0
+    values = np.empty((3, len(words)))
+    values[0] = np.log10((words + 1) / (total + distinct + 1))
+    values[1] = np.log10(mix[:, 0] * pairs / np.maximum(seen, 1) + mix[:, 1] * words / max(total, 1) + mix[:, 2] / (distinct + 1))
+    values[2] = words > 0
     at = 0
     for s in slices:
         first = at + np.cumsum(s.counts, dtype=np.int64) - s.counts
-        at += len(s.keys)
+        at += len(s.words)
         yield s.name, (s.docs, np.add.reduceat(values[:, :at], first, axis=1))
 
 
@@ -258,9 +295,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     The model mixes the relative frequency of a word after its predecessor, its
     relative frequency, and one share for any word, and does so differently for
     contexts of different frequency. The weights come from expectation-maximisation
-    on the training words, each judged by counts that leave it out. Contexts are
-    hashed to 65,536 slots, so their counts have a fixed size; words are counted
-    exactly, the frequent ones spread over all tasks. base_score is add-one smoothing of single words. Null text counts as
+    on the training words, each judged by counts that leave it out. Words, pairs and
+    contexts are counted exactly, the frequent ones spread over all tasks. base_score is add-one smoothing of single words. Null text counts as
     empty, a null ``learn`` as false, repeated rows are scored each; with no training
     rows every word gets the uniform share.
     """
@@ -273,15 +309,15 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     frequent = Frequent.of(pa.array([r.text for r in sample], pa.string()), parts)
     dealt = _deal(rows, parts, frequent)
     fixed = dealt.mapPartitions(lambda items: _fixed_counts(items, frequent)).treeReduce(np.add)
-    contexts, words, pairs = np.split(fixed, [CONTEXTS, CONTEXTS + len(frequent.words)])
-    totals = Totals(contexts, frequent, words, pairs)
+    totals = Totals(int(fixed[0]), frequent, *np.split(fixed[1:], [len(frequent.words)]))
+    dealt = _with_contexts(dealt, frequent, parts)
     held_out = dealt.mapPartitions(lambda items: _held_out_counts(items, totals)).treeReduce(np.add)
     distinct = round(held_out[-1])
-    weights = mixture_weights(held_out[:-1].reshape(BUCKETS, bins(contexts.sum()), -1), 1 / (distinct + 1))
+    weights = mixture_weights(held_out[:-1].reshape(BUCKETS, bins(totals.tokens), -1), 1 / (distinct + 1))
     scored = dealt.mapPartitions(lambda items: _scored(items, totals, weights, distinct)).groupByKey().values().flatMap(_merged)
     kind = rows.schema["id"].dataType.simpleString()
     return spark.createDataFrame(scored, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(int(contexts.sum())).cast("long").alias("train_tokens"),
+        F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 
 

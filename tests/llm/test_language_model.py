@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,16 @@ def test_the_rarest_words_keep_their_share_in_large_corpora():
         lowest = int(language_model._bin(np.array([1 / total]))[0])
         assert lowest < n
         assert math.isclose(2 ** (-(lowest - 1) / 4), 1 / total, rel_tol=0.1)
+
+
+def test_scores_do_not_depend_on_the_names_of_words(spark):
+    names = [f"w{i}" for i in range(3000)]
+    slots = (language_model.mixed(language_model.tokens(pa.array([" ".join(names)]))[0][:-1]) >> np.uint64(48)).tolist()
+    one, other = next((names[slots.index(slot)], names[i]) for i, slot in enumerate(slots) if slots.index(slot) < i)
+
+    def score(second):
+        texts = [f"{one} x{i % 3} {second} y{i % 7} z" for i in range(60)] + [f"{one} x1 z {second} y2"]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        return score_texts(docs, F.col("doc_id") < 60).filter("held_out").first().score
+
+    assert math.isclose(score(other), score("another"), rel_tol=1e-9)
