@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _buckets(df: DataFrame, order: Sequence[Column], num_buckets: int | None) -> DataFrame:
+def range_buckets(df: DataFrame, order: Sequence[Column], num_buckets: int | None = None) -> DataFrame:
     """Range-partitioned rows tagged with their bucket, written once to the checkpoint folder.
 
     Spark seeds the range partitioner's sample with the RDD id, so two
@@ -40,7 +40,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     same order and including the row itself, are added as well.
     """
     running = running or {}
-    ranged = _buckets(df, order, num_buckets)
+    ranged = range_buckets(df, order, num_buckets)
     for out, expr in running.items():
         ranged = ranged.withColumn(f"_r_{out}", expr)
     w_local = Window.partitionBy("_bucket").orderBy(*order)

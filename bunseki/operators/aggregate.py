@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunseki.functions.columns import c, require_columns, value
-from bunseki.functions.quantiles import exact_quantiles
+from bunseki.functions.quantiles import exact_quantiles, stacked
 
 FUNCS = ("sum", "mean", "median", "count", "min", "max", "std", "var")
 ALL = "All"
@@ -54,10 +54,12 @@ def group_aggregate(df: DataFrame, by: Sequence[str], values: Sequence[str],
     keys = [c(k).alias(k) for k in by]
     out = rows.groupBy(*keys).agg(*aggs) if aggs else rows.select(*keys).distinct()
     if "median" in funcs:
-        for v in values:
-            med = exact_quantiles(rows, value(rows, v), [0.5], by=list(by), name="_q").select(
-                *by, F.col("_q")[0].alias(f"{v}_median"))
-            out = out.join(med, list(by), "left")
+        numbered = stacked(rows.select(*[c(k).alias(f"_k{i}") for i, k in enumerate(by)], *[value(rows, v).alias(f"_v{j}") for j, v in enumerate(values)]),
+                           {str(j): F.col(f"_v{j}") for j in range(len(values))}, [f"_k{i}" for i in range(len(by))])
+        found = exact_quantiles(numbered, F.col("_x"), [0.5], by=[*[f"_k{i}" for i in range(len(by))], "column"], name="_q")
+        medians = found.groupBy(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(by)]).agg(
+            *[F.max(F.when(F.col("column") == str(j), F.col("_q")[0])).alias(f"{v}_median") for j, v in enumerate(values)])
+        out = out.join(medians, list(by), "left")
     ordered = [k for k in by] + [f"{v}_{f}" for v in values for f in funcs]
     return out.select(*[c(n) for n in ordered])
 

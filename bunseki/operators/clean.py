@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bunseki.functions.columns import c, is_numeric, missing, require_columns, value
-from bunseki.functions.quantiles import exact_quantiles
+from bunseki.functions.quantiles import quantile_row
 from bunseki.functions.ranking import with_position
 
 OPERATORS = ("==", "!=", ">", "<", ">=", "<=")
@@ -83,10 +83,8 @@ def fill_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     names = _numeric_listed(df, columns)
     if not names:
         return df
-    stats = None
-    for i, n in enumerate(names):
-        one = exact_quantiles(df, value(df, n), [0.5], name="_q").select(F.col("_q")[0].alias(f"_f_{i}"))
-        stats = one if stats is None else stats.crossJoin(one)
+    medians = quantile_row(df, {f"_f_{i}": value(df, n) for i, n in enumerate(names)}, [0.5])
+    stats = medians.select(*[F.col(f"_f_{i}")[0].alias(f"_f_{i}") for i in range(len(names))])
     return _fill_with(df, stats, names)
 
 
@@ -155,7 +153,7 @@ def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None,
 
 def iqr_fences(df: DataFrame, column: str, threshold: float = 1.5) -> DataFrame:
     """One row: Q1, Q3 and the fences Q1 − t·IQR and Q3 + t·IQR."""
-    q = exact_quantiles(df, value(df, column), [0.25, 0.75], name="_q")
+    q = quantile_row(df, {"_q": value(df, column)}, [0.25, 0.75])
     return q.select(F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3")).select(
         "_q1", "_q3", (F.col("_q1") - threshold * (F.col("_q3") - F.col("_q1"))).alias("_lo"),
         (F.col("_q3") + threshold * (F.col("_q3") - F.col("_q1"))).alias("_hi"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bunseki.functions.columns import (CATEGORICAL, DATETIME, NUMERIC, c, missing, require_columns,
                                        role_of, round_half_even, value)
 from bunseki.functions.joins import broadcast_if_small
-from bunseki.functions.quantiles import exact_quantiles, long_quantiles
+from bunseki.functions.quantiles import approximate_quantiles, exact_quantiles, stacked
 
 
 def _long_counts(df: DataFrame) -> DataFrame:
@@ -114,12 +114,11 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
     cols = list(columns) if columns else [n for n in df.columns if is_numeric(df, n)]
     require_columns(df, cols)
-    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(n).alias("column"), value(df, n).alias("_x"))
-                                           for n in cols]))).filter(F.col("_x").isNotNull())
-    moments = stacked.groupBy("column").agg(
+    values = stacked(df, {n: value(df, n) for n in cols})
+    moments = values.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"), F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("std"),
         F.min("_x").alias("min"), F.max("_x").alias("max"))
-    qs = exact_quantiles(stacked, F.col("_x"), STAT_PROBS, by=["column"], name="_q")
+    qs = exact_quantiles(values, F.col("_x"), STAT_PROBS, by=["column"], name="_q")
     order = {n: i for i, n in enumerate(cols)}
     pos = F.create_map(*[x for n, i in order.items() for x in (F.lit(n), F.lit(i))])
     return (moments.join(qs, "column").select(
@@ -131,7 +130,7 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
                      accuracy: int = 10000) -> DataFrame:
     """Per column and probability: an actual value within rank error n/accuracy, and the exact count."""
     require_columns(df, columns)
-    qs = long_quantiles(df, columns, probs, approx=True, accuracy=accuracy)
+    qs = approximate_quantiles(df, columns, probs, accuracy)
     counts = df.agg(*[F.count(value(df, n)).alias(f"_c{i}") for i, n in enumerate(columns)]).select(
         F.inline(F.array(*[F.struct(F.lit(n).alias("column"), F.col(f"_c{i}").alias("count"))
                            for i, n in enumerate(columns)])))

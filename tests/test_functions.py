@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from bunseki.functions import quantiles
 from bunseki.functions.quantiles import exact_quantiles
 from bunseki.functions.ranking import with_position
 
@@ -31,6 +32,26 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     assert np.allclose(got, want)
 
 
+def test_quantiles_by_rank_match_numpy(spark, monkeypatch):
+    # Made-up groups: heavy ties, a null key, a single row, infinities and a continuous column.
+    rng = np.random.default_rng(8)
+    groups = {"ties": rng.integers(0, 4, 3000).astype(float), None: rng.normal(size=2000), "one": np.array([7.0]),
+              "ends": np.array([-np.inf, 1.0, 2.0, np.inf, np.inf]), "wide": np.exp(rng.normal(size=5000) * 5)}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("ties", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(4)
+    probs = [0.0, 0.013, 0.25, 0.5, 0.9, 1.0]
+    for buffered in (0, quantiles.BUFFERED):
+        monkeypatch.setattr(quantiles, "BUFFERED", buffered)
+        got = {r.g: r.q for r in exact_quantiles(df, F.col("x"), probs, by=["g"], name="q").collect()}
+        assert set(got) == set(groups)
+        assert all(np.allclose(got[k], np.quantile(v, probs)) for k, v in groups.items() if k != "ends")
+        assert got["ends"][0] == -np.inf and got["ends"][3] == 2.0 and got["ends"][5] == np.inf
+        everything = np.concatenate([groups["wide"], groups["ties"]])
+        whole = exact_quantiles(df.filter("g in ('wide', 'ties')"), F.col("x"), probs).first()[0]
+        assert np.allclose(whole, np.quantile(everything, probs))
+        assert exact_quantiles(df.filter("g = 'empty'"), F.col("x"), [0.5]).selectExpr("quantiles[0]").collect() == [(None,)]
+
+
 def test_page_past_the_end_is_empty(spark):
     from bunseki.operators.profile import page_rows
 
