@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -39,21 +40,33 @@ def model_path(spark: SparkSession, name: str, inputs: Sequence[str], params: di
     return f"{work_dir(spark)}/models/{name}-{hashlib.sha1(key.encode()).hexdigest()[:20]}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
+def saved_at(spark: SparkSession, path: str) -> str | None:
+    """The folder of the finished model of this name, or None."""
+    p, fs = _fs(spark, f"{path}/finished")
+    return spark.read.text(f"{path}/finished").first()[0] if fs.exists(p) else None
+
+
+def save_finished(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new folder and record it as the finished model of this name; returns the folder.
+
+    A small file names the folder once it is complete, so a job that stops halfway leaves
+    nothing that others would load.
+    """
+    folder = f"{path}/{uuid.uuid4().hex}"
+    write(folder)
+    p, fs = _fs(spark, f"{path}/finished")
+    out = fs.create(p, True)
+    out.write(folder.encode())
+    out.close()
+    return folder
 
 
 def fit_or_load(spark: SparkSession, path: str | None, fit: Callable[[], object], loader) -> object:
-    """Load the model saved at ``path``, or fit it and save it there (first writer wins)."""
+    """Load the model saved at ``path``, or fit it and save it there."""
     if path is None:
         return fit()
-    if exists(spark, path):
-        return loader.load(path)
+    if found := saved_at(spark, path):
+        return loader.load(found)
     model = fit()
-    try:
-        model.write().save(path)
-    except Exception:
-        if not exists(spark, path):
-            raise
+    save_finished(spark, path, lambda folder: model.write().save(folder))
     return model

@@ -78,9 +78,12 @@ def nps_by(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     return df.filter(cond).groupBy(*[c(k).alias(k) for k in by]).agg(*nps_aggs(s))
 
 
+def nps_band(score: Column) -> Column:
+    return F.when(score >= 9, "promoter").when(score >= 7, "passive").otherwise("detractor")
+
+
 def nps_distribution(df: DataFrame, column: str) -> DataFrame:
     """Answers per score with its band: promoter (≥ 9), passive (≥ 7) or detractor."""
     require_columns(df, [column])
     return (df.filter(c(column).isNotNull()).groupBy(c(column).alias("score")).agg(F.count(F.lit(1)).alias("count"))
-            .withColumn("band", F.when(F.col("score") >= 9, "promoter").when(F.col("score") >= 7, "passive")
-                        .otherwise("detractor")))
+            .withColumn("band", nps_band(F.col("score"))))

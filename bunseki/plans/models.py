@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunseki.functions.model_store import model_path
 from bunseki.operators import trees
+from bunseki.operators.survey import nps_band
 from bunseki.plans.common import materialize, table
+from bunseki.plans.ingest import survey_ingest
 from bunseki.plans.purchases import rfm_customers
 
 FEATURES = ["age", "visits_per_month", "avg_basket_yen", "coupon_use_rate", "app_sessions_per_week", "tenure_months"]
 KEY = "customer_id"
+LIKERT = ["q1_satisfaction", "q2_quality", "q3_price", "q4_service", "q5_recommendation"]
+RANK_ROUNDS = 50
 
 
 def _members(spark, data_dir):
@@ -89,7 +94,42 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified 5-fold accuracy of the churn tree."""
-    return trees.cross_validate_tree(_members(spark, data_dir), FEATURES, "churned", KEY)
+    return trees.cross_validate(_members(spark, data_dir), FEATURES, "churned", KEY, trees.classification_tree(), classes=True)
+
+
+def member_rank_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of each member rank for the held-out members, from boosted trees of the other attributes."""
+    fit = trees.boosted_classify(_members(spark, data_dir), FEATURES, "member_rank", KEY, n_estimators=RANK_ROUNDS)
+    return trees.class_probabilities(fit, KEY)
+
+
+def ltv_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules of the regression tree for members' next-year value, three levels deep, with each node's share of members."""
+    fit = trees.tree_regress(_members(spark, data_dir), FEATURES, "ltv_next_year_yen", KEY)
+    return trees.tree_nodes(fit, max_depth=3).select(
+        "node_id", "parent", "depth", "feature", "threshold", "samples", "share",
+        F.col("prediction").cast("double").alias("mean_value"), "impurity")
+
+
+def nps_driver_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What makes respondents promoters, passives or detractors: rules of a tree on their five answers."""
+    rows = survey_ingest(spark, data_dir).filter("nps_score IS NOT NULL").withColumn("band", nps_band(F.col("nps_score")))
+    fit = trees.tree_classify(rows, LIKERT, "band", "respondent_id")
+    count = lambda name: (F.get("counts", F.lit(fit.classes.index(name))) if name in fit.classes else F.lit(0)).cast("bigint").alias(f"{name}s")
+    accuracy = trees.classified_rows(fit, "respondent_id").agg(F.max("accuracy").alias("accuracy"))
+    return trees.tree_nodes(fit).crossJoin(F.broadcast(accuracy)).select(
+        "node_id", "parent", "depth", "feature", "threshold", "samples", "share", *map(count, ("promoter", "passive", "detractor")),
+        "impurity", "prediction", "test_samples", "accuracy")
+
+
+def ltv_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear regression, a tree and boosted trees for next-year value, compared by R² on the same five folds."""
+    models = {"linear": LinearRegression(), "tree": trees.regression_tree(), "boosted": trees.boosted_regression()}
+    found = [trees.cross_validate(_members(spark, data_dir), FEATURES, "ltv_next_year_yen", KEY, model)
+             .select(F.lit(name).alias("model"), "*") for name, model in models.items()]
+    scores = found[0].unionByName(found[1]).unionByName(found[2])
+    best = scores.agg(F.min_by("model", F.struct(-F.col("mean_r2"), "model")).alias("_best"))
+    return scores.crossJoin(F.broadcast(best)).withColumn("selected", F.col("model") == F.col("_best")).drop("_best")
 
 
 NO_PURCHASE_RECENCY = 100_000

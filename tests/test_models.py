@@ -6,7 +6,9 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 
+from bunseki.functions import model_store as store
 from bunseki.operators import cluster, regression, trees
 from bunseki.plans import clustering as K
 from bunseki.plans import decomposition as D
@@ -293,6 +295,91 @@ def test_tree_rules_add_up(spark, small_dir):
     assert rules["depth"].max() <= 4
 
 
+def _reaching(nodes, rows):
+    """Which rows reach each node of a node table, by its path conditions."""
+    reach = {}
+    for node in nodes.itertuples():
+        if pd.isna(node.parent):
+            reach[node.node_id] = np.ones(len(rows), bool)
+        else:
+            up = nodes[nodes["node_id"] == node.parent].iloc[0]
+            left = nodes[nodes["parent"] == node.parent]["node_id"].min() == node.node_id
+            low = (rows[up["feature"]] <= up["threshold"]).to_numpy()
+            reach[node.node_id] = reach[int(node.parent)] & (low if left else ~low)
+    return reach
+
+
+def test_regression_tree_nodes(spark, small_dir):
+    nodes = M.ltv_tree_rules(spark, small_dir).toPandas()
+    rows = trees.tree_regress(spark.read.parquet(f"{small_dir}/member_profiles.parquet"), M.FEATURES, "ltv_next_year_yen", M.KEY).train.toPandas()
+    assert nodes["depth"].max() == 3 and nodes["node_id"].tolist() == list(range(len(nodes)))
+    for node, mask in _reaching(nodes, rows).items():
+        values, row = rows["ltv_next_year_yen"][mask], nodes.iloc[node]
+        assert len(values) == row["samples"] and math.isclose(row["share"], len(values) / len(rows))
+        assert math.isclose(values.mean(), row["mean_value"], rel_tol=1e-9) and math.isclose(values.var(ddof=0), row["impurity"], rel_tol=1e-6)
+
+
+def test_tree_of_three_text_classes(spark, small_dir):
+    nodes = M.nps_driver_tree(spark, small_dir).toPandas()
+    rows = pd.read_parquet(f"{small_dir}/survey_responses.parquet").drop_duplicates().dropna(subset=[*M.LIKERT, "nps_score"])
+    rows = rows[rows[M.LIKERT].isin(range(1, 6)).all(axis=1) & rows["nps_score"].between(0, 10)]
+    for node, mask in _reaching(nodes, rows).items():
+        assert mask.sum() == nodes.iloc[node]["samples"] + nodes.iloc[node]["test_samples"]
+    assert (nodes[["promoters", "passives", "detractors"]].sum(axis=1) == nodes["samples"]).all()
+    largest = nodes[["detractors", "passives", "promoters"]].idxmax(axis=1).str.removesuffix("s")
+    assert (largest == nodes["prediction"]).all() and nodes["accuracy"].iloc[0] > 0.4
+
+
+def test_boosting_of_several_text_classes(spark):
+    # Made-up rows: three classes told apart by two features, a tenth of them mislabelled, and an odd one out.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 2))
+    kind = np.where(x[:, 0] > 0.5, "赤", np.where(x[:, 1] > 0, "blue", "green"))
+    kind = np.where(rng.random(900) < 0.1, rng.choice(["赤", "blue", "green"], 900), kind)
+    rows = [(i, float(a), float(b), str(k)) for i, ((a, b), k) in enumerate(zip(x, kind))] + [(1000, None, 1.0, "red"), (1001, 1.0, 1.0, None)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, kind string")
+    fit = trees.boosted_classify(df, ["a", "b"], "kind", "id", n_estimators=8, learning_rate=0.3)
+    got = trees.class_probabilities(fit, "id").toPandas()
+    chances = pd.DataFrame(got["probabilities"].tolist())
+    assert fit.classes == ["blue", "green", "赤"] and len(got) == 180
+    assert np.allclose(chances.sum(axis=1), 1) and ((chances > 0) & (chances < 1)).all(axis=None)
+    assert (chances.idxmax(axis=1) == got["predicted"]).all()
+    assert math.isclose((got["actual"] == got["predicted"]).mean(), got["accuracy"][0]) and got["accuracy"][0] > 0.8
+    right = np.array([p[k] for p, k in zip(got["probabilities"], got["actual"])])
+    assert math.isclose(-np.log(right).mean(), got["log_loss"][0], rel_tol=1e-9)
+    nodes = trees.boosted_nodes(fit).toPandas()
+    assert nodes["tree"].nunique() == 24
+    assert trees.boosted_importance(fit).toPandas()["splits"].sum() == nodes["feature"].notna().sum()
+
+
+def test_cross_validated_regression(spark, small_dir):
+    columns = [*M.FEATURES, "ltv_next_year_yen"]
+    rows = members(spark, small_dir).sort_values("customer_id").dropna(subset=columns)[columns].to_numpy(float)
+    df = spark.read.parquet(f"{small_dir}/member_profiles.parquet")
+    got = trees.cross_validate(df, M.FEATURES, "ltv_next_year_yen", M.KEY, LinearRegression()).toPandas().sort_values("fold")
+    for (_, row), part in zip(got.iterrows(), np.array_split(np.arange(len(rows)), 5)):
+        train, test = np.delete(rows, part, axis=0), rows[part]
+        one = lambda m: np.column_stack([np.ones(len(m)), m[:, :-1]])
+        fitted = one(test) @ np.linalg.lstsq(one(train), train[:, -1], rcond=None)[0]
+        y = test[:, -1]
+        assert row["n_test"] == len(part)
+        assert math.isclose(row["r2"], 1 - ((y - fitted) ** 2).sum() / ((y - y.mean()) ** 2).sum(), abs_tol=1e-6)
+
+
+def test_interrupted_model_is_not_loaded(spark, tmp_path):
+    path, calls = str(tmp_path / "model"), []
+
+    def stopped(folder):
+        spark.range(3).write.parquet(folder)
+        raise OSError("disk full")
+
+    with pytest.raises(OSError):
+        store.save_finished(spark, path, stopped)
+    assert store.saved_at(spark, path) is None
+    folder = store.save_finished(spark, path, spark.range(3).write.parquet)
+    assert store.saved_at(spark, path) == folder and spark.read.parquet(folder).count() == 3
+
+
 def test_boosted_classifier_beats_base_rate(spark, small_dir):
     fit = M._boosted(spark, small_dir)
     rows = trees.probability_rows(fit, "customer_id").toPandas()
