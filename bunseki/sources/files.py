@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bunseki.functions.columns import c, q
+from bunseki.session import new_output_dir
 
 # Text that a CSV reader treats as a missing value, besides the empty field.
-MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "null", "NULL", "None", "#N/A",
-                  "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "1.#IND", "1.#QNAN", "<NA>"]
+MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "null", "NULL", "None", "#N/A", "<NA>"]
 
 
 def infer_text_types(df: DataFrame, keep_text: Sequence[str] = ()) -> DataFrame:
@@ -61,24 +65,45 @@ def null_tokens(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFr
     return df.select(*out)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             multi_line: bool = True, keep_text: Sequence[str] = ()) -> DataFrame:
-    """Read CSV files (a file, a folder or a glob) with a header row.
+# Character sets that Spark's own reader decodes.
+SPARK_CHARSETS = ("utf-8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32")
 
-    Fields are UTF-8, comma separated, quoted with doubled inner quotes and may
-    span lines. With no ``schema``, every field is read as text, the usual
-    missing-value tokens become null, and column types are inferred from the
-    values (see :func:`infer_text_types`). Text is kept exactly, spaces included.
-    ``multi_line`` may be switched off for files without quoted newlines, which
-    lets Spark split large files.
+
+def redecoded(df: DataFrame, encoding: str) -> DataFrame:
+    """Text that was read byte by byte, as ISO-8859-1, decoded from its real encoding; column names too."""
+    real = lambda text: None if text is None else text.encode("iso-8859-1").decode(encoding)
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(map(real, column.to_pylist()), pa.string()) for column in batch.columns], batch.schema.names)
+
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    return numbered.mapInArrow(decoded, numbered.schema).toDF(*map(real, df.columns))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = True,
+             keep_text: Sequence[str] = (), encoding: str = "UTF-8", separator: str = ",",
+             missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Read delimited files (a file, a folder or a glob) with a header row.
+
+    Fields are quoted with doubled inner quotes and may span lines. With no ``schema``,
+    every field is read as text, the ``missing`` tokens become null, and column types are
+    inferred from the values (see :func:`infer_text_types`). Other text is kept exactly,
+    spaces included. ``encoding`` is any character set that Python knows and in which ASCII
+    characters are single bytes (or a UTF), such as ``cp932`` for Japanese Windows files; a
+    ``schema`` needs one of Spark's own. ``multi_line`` may be switched off for files without quoted
+    newlines, which lets Spark split large files; otherwise each file is streamed through one task.
     """
-    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    own = encoding.lower() in SPARK_CHARSETS
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).option("sep", separator)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("encoding", "UTF-8").option("mode", "FAILFAST"))
+              .option("encoding", encoding if own else "ISO-8859-1").option("mode", "FAILFAST"))
     if schema is not None:
+        if not own:
+            raise ValueError(f"a schema needs one of the encodings {SPARK_CHARSETS}")
         return reader.schema(schema).csv(path)
     raw = reader.option("inferSchema", False).csv(path)
-    return infer_text_types(null_tokens(raw), keep_text)
+    return infer_text_types(null_tokens(raw if own else redecoded(raw, encoding), missing), keep_text)
 
 
 def _json_types(df: DataFrame) -> DataFrame:
@@ -99,37 +124,103 @@ def _json_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+MEMBER = re.compile(r'\s*("(?:[^"\\]|\\.)*")\s*:\s*(.*)', re.DOTALL)
+
+
+def json_members(pieces: Iterable[str], level: int) -> Iterator[tuple[int, str]]:
+    """The members of a JSON text at nesting depth ``level``, each with the depth at which it starts.
+
+    ``pieces`` are the text cut at every comma. Only one member is held at a time. A
+    member still has the opening brackets before it and the closing ones after it.
+    """
+    parts, inside, depth, start = [], False, 0, 0
+    for piece in pieces:
+        parts.append(piece)
+        quoted = re.sub(r"\\.", "", piece, flags=re.DOTALL).split('"')
+        plain = "".join(quoted[inside::2])
+        inside ^= len(quoted) % 2 == 0
+        depth += sum(map(plain.count, "[{")) - sum(map(plain.count, "]}"))
+        if not inside and depth <= level:
+            yield start, ",".join(parts)
+            parts, start = [], depth
+
+
+def _first_value(text: str) -> str:
+    return text[:json.JSONDecoder().raw_decode(text)[1]]
+
+
+def json_records(pieces: Iterable[str]) -> Iterator[str]:
+    """The records of an array, one line each."""
+    for start, text in json_members(pieces, 1):
+        text = text.strip()[start == 0:].replace("\n", " ").replace("\r", " ").lstrip()
+        if text.startswith("{"):
+            yield _first_value(text)
+
+
+def json_cells(pieces: Iterable[str]) -> Iterator[tuple[int, str, str, str]]:
+    """(place of the column, column name, row index, value) of ``{column: {row_index: value}}``; names and values stay JSON."""
+    place, column = -1, ""
+    for start, text in json_members(pieces, 2):
+        text = text.strip()[start == 0:]
+        if start < 2:
+            if not (opened := MEMBER.match(text)):
+                continue
+            place, column, text = place + 1, opened[1], opened[2][1:]
+        if cell := MEMBER.match(text):
+            yield place, column, json.loads(cell[1]), _first_value(cell[2])
+
+
+def _json_lines(spark: SparkSession, path: str, orient: str) -> DataFrame:
+    """Each record as one line of JSON, in the order of the files.
+
+    A file is read in pieces that are cut at commas and put in order again, so that it may
+    be larger than any value or task memory; it is parsed by one task.
+    """
+    pieces = spark.read.option("lineSep", ",").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("i"), "value")
+    pieces = pieces.repartition("file").sortWithinPartitions("file", "block", "i").select("file", "value")
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((file, text) for batch in batches for file, text in zip(*(column.to_pylist() for column in batch.columns)))
+        for file, group in itertools.groupby(rows, key=lambda row: row[0]):
+            texts = (text for _, text in group)
+            found = ((0, "", "", record) for record in json_records(texts)) if orient == "records" else json_cells(texts)
+            numbered = ((file, i, *row) for i, row in enumerate(found))
+            while some := list(itertools.islice(numbered, 10_000)):
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*some)], ["file", "i", "place", "column", "row", "value"])
+
+    found = pieces.mapInArrow(parsed, "file string, i long, place long, column string, row string, value string")
+    if orient == "records":
+        return found.select("value")
+    cells = F.array_sort(F.collect_list(F.struct("place", F.concat("column", F.lit(":"), "value").alias("cell"))))
+    rows = found.groupBy("file", "row").agg(F.min("i").alias("i"), cells.alias("cells")).orderBy("file", "i")
+    return rows.select(F.concat(F.lit("{"), F.concat_ws(",", F.col("cells.cell")), F.lit("}")).alias("value"))
+
+
 def read_json(spark: SparkSession, path: str, orient: str | None = None) -> DataFrame:
-    """Read JSON as an array of records or as ``{column: {row_index: value}}``.
+    """Read JSON as an array of records or as ``{column: {row_index: value}}``, from a file, a folder or a glob.
 
-    ``orient`` is ``"records"``, ``"columns"`` or ``None`` to detect it from the
-    first character of the file. Columns keep the source's order; integers are
-    bigint unless the column has a gap (then double); ``*_at`` columns are
-    parsed as timestamps. JSON Lines (one record per line) is read with
-    ``orient="lines"`` and is the splittable form for large inputs.
+    ``orient`` is ``"records"``, ``"columns"``, ``"lines"`` (one record per line) or ``None``
+    to tell the first two apart by the first character. The first two are rewritten as lines in
+    the work folder, which Spark then reads in parallel. Every file has rows of its own, even
+    where row indexes repeat. Columns keep the order of the first record, later ones follow.
+    Text stays text, digits included; integers are bigint unless the column has a gap (then
+    double); ``*_at`` columns are parsed as timestamps.
     """
-    whole = spark.read.option("wholetext", True).text(path)
     if orient is None:
-        first = whole.select(F.substring(F.ltrim("value"), 1, 1).alias("ch")).first()
-        orient = "columns" if first and first["ch"] == "{" else "records"
-    if orient == "lines":
-        return _json_types(spark.read.json(path))
-    if orient == "records":
-        df = spark.read.option("multiLine", True).json(path)
-        keys = whole.select(F.expr("json_object_keys(get_json_object(value, '$[0]'))").alias("k")).first()["k"]
-        order = [k for k in keys if k in df.columns] + [k for k in df.columns if k not in keys]
-        return _json_types(df.select(*[c(k) for k in order]))
-    if orient != "columns":
+        first = spark.read.option("lineSep", ",").text(path).first()
+        orient = "columns" if first and first[0].lstrip("\ufeff \t\r\n").startswith("{") else "records"
+    if orient not in ("records", "columns", "lines"):
         raise ValueError(f"unknown JSON orient: {orient}")
-    parsed = whole.select(F.from_json("value", "map<string,map<string,string>>").alias("m"),
-                          F.expr("json_object_keys(value)").alias("keys"))
-    keys = parsed.select("keys").first()["keys"]
-    cells = (parsed.select(F.explode("m").alias("column", "cells"))
-             .select("column", F.explode("cells").alias("row", "v")))
-    wide = (cells.groupBy(F.col("row").cast("long").alias("_row")).pivot("column", keys).agg(F.first("v"))
-            .orderBy("_row").drop("_row"))
-    typed = infer_text_types(wide, keep_text=[k for k in keys if k.endswith("_at")])
-    return _json_types(typed)
+    if orient != "lines":
+        lines = new_output_dir(spark, "json_lines")
+        _json_lines(spark, path, orient).write.text(lines)
+        path = lines
+    df = spark.read.json(path)
+    first = spark.read.text(path).filter(F.trim("value") != "").select(F.json_object_keys("value")).first()
+    known = [k for k in (first[0] if first else []) if k in df.columns]
+    return _json_types(df.select(*[c(k) for k in [*known, *(k for k in df.columns if k not in known)]]))
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:

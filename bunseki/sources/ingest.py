@@ -7,13 +7,16 @@ version of the table from the old version plus the batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bunseki.functions.columns import c
+from bunseki.session import new_output_dir
+from bunseki.sources.files import read_csv
 from bunseki.sources.validate import require
 
 PURCHASE_LOG_SCHEMA = T.StructType([
@@ -115,3 +118,15 @@ def curate_survey(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     require(raw, required=["respondent_id", *LIKERT_ITEMS, "nps_score"], numeric=[*LIKERT_ITEMS, "nps_score"])
     once = raw.distinct()
     return split_bad(once, survey_problems(once))
+
+
+def import_archive(spark: SparkSession, sources: Mapping[str, Mapping], schema: T.StructType, path: str | None = None) -> DataFrame:
+    """One table from sets of delimited files that differ in encoding and separator.
+
+    ``sources`` maps a file, folder or glob to the options of :func:`bunseki.sources.files.read_csv` for
+    it. Fields are matched by name and cast to ``schema``; a value that doesn't fit its type stops the
+    import. The table is written to ``path``, by default a new folder under the work folder.
+    """
+    parts = [read_csv(spark, source, keep_text=schema.names, **options).select(*[c(f.name).cast(f.dataType).alias(f.name) for f in schema])
+             for source, options in sources.items()]
+    return write_table(reduce(DataFrame.unionByName, parts), path or new_output_dir(spark, "archive"))
