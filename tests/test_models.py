@@ -200,6 +200,30 @@ def test_silhouette_is_exact_on_small_tables(spark, small_dir):
         b = min(d[i, labels == o].mean() for o in set(labels) if o != labels[i])
         s[i] = (b - a) / max(a, b)
     assert math.isclose(got.loc["overall", "mean_silhouette"], s.mean(), abs_tol=1e-9)
+    assert all(math.isclose(got.loc[x, "mean_silhouette"], s[labels == x].mean(), abs_tol=1e-9) for x in set(labels))
+
+
+def test_sampled_silhouette_keeps_rare_labels_and_its_error(spark):
+    # Made-up rows: two wide groups, one of two rows and a single row.
+    rng = np.random.default_rng(5)
+    groups = {"a": rng.normal(size=(2500, 2)), "b": rng.normal(size=(2500, 2)) + 2, "pair": np.array([[9.0, 9.0], [9.1, 9.0]]), "one": np.array([[-9.0, 0.0]])}
+    rows = [(k, float(x), float(y)) for k, points in groups.items() for x, y in points] + [(None, 0.0, 0.0)]
+    z = spark.createDataFrame(rows, "kind string, _z0 double, _z1 double").repartition(5)
+    exact = {r.kind: r for r in cluster.silhouette(z, 2, "kind").collect()}
+    got = {r.kind: r for r in cluster.silhouette(z, 2, "kind", error=0.03, first_probes=200).collect()}
+    assert set(got) == {"a", "b", "pair", "one", "overall"} and exact["a"].margin == 0 and exact["one"].mean_silhouette == 0
+    assert exact["pair"].mean_silhouette > 0.9 and got["pair"].mean_silhouette == exact["pair"].mean_silhouette
+    for kind, row in got.items():
+        assert row.n == exact[kind].n and row.margin <= 0.03 and abs(row.mean_silhouette - exact[kind].mean_silhouette) <= 0.03
+
+
+def test_answer_segments_are_nearest_centres_in_answer_points(spark, small_dir):
+    got = K.survey_answer_segments(spark, small_dir).toPandas().set_index("respondent_id")["cluster"]
+    rows = pd.read_parquet(f"{small_dir}/survey_responses.parquet").drop_duplicates().dropna(subset=K.ANSWERS).set_index("respondent_id")
+    x = rows.loc[got.index, K.ANSWERS].to_numpy(float)
+    centres = np.array([x[got == k].mean(axis=0) for k in range(3)])
+    apart = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    assert (np.diff(centres[:, 0]) > 0).all() and np.allclose(apart[np.arange(len(x)), got], apart.min(axis=1))
 
 
 def _dbscan_brute(z, ids, eps, min_samples):
