@@ -1,19 +1,22 @@
 """Text analytics: word and lemma counts, document-term counts, LDA topics, sentiment labels.
 
-Tokenising is done with JVM regular expressions (``split``,
-``regexp_extract_all``), so texts never leave the executors' JVM.
+Words are found with JVM regular expressions. Only texts that need a lexicon pass
+through Python, in Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bunseki.functions.columns import c, require_columns, small_frame
 from bunseki.functions.model_store import fit_or_load
@@ -44,41 +47,76 @@ def word_frequency(df: DataFrame, text: str, order_by: Sequence[str], top: int =
             .select("rank", "word", "count", "total_tokens"))
 
 
-MAX_LEXICON = 50_000
+MAX_LEXICON = 2_000_000
 
 
-def lexicon_pattern(surfaces: Sequence[str]) -> str:
-    """Alternation of literal surfaces, longest first, so a match is the longest at its position."""
-    ordered = sorted(set(surfaces), key=lambda s: (-len(s), s))
-    return "|".join(r"\Q" + s.replace(r"\E", r"\E\\E\Q") + r"\E" for s in ordered if s)
-
-
-def segment(text: Column, pattern: str) -> Column:
+def longest_matches(text: str, surfaces: ahocorasick.Automaton) -> list[str]:
     """Greedy longest-match tokens: scanning left to right, the longest surface starting at each
     position is taken and scanning resumes after it; otherwise one character is skipped."""
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    longest: dict[int, int] = {}
+    for end, length in surfaces.iter(text):
+        start = end - length + 1
+        longest[start] = max(length, longest.get(start, 0))
+    tokens, free = [], 0
+    for start in sorted(longest):
+        if start >= free:
+            free = start + longest[start]
+            tokens.append(text[start:free])
+    return tokens
+
+
+def segmented(df: DataFrame, text: str, lexicon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(keep, tokens): every non-null text cut into surfaces of the lexicon.
+
+    The surfaces form one prefix tree, so the time for a text does not grow with their
+    number. They are sent to every task, up to ``MAX_LEXICON`` of them.
+    """
+    found = [r[0] for r in lexicon.select("surface").filter("surface <> ''").distinct().limit(MAX_LEXICON + 1).collect()]
+    if len(found) > MAX_LEXICON:
+        raise ValueError(f"lexicon has more than {MAX_LEXICON} surfaces")
+    shared = df.sparkSession.sparkContext.broadcast(found)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        surfaces = ahocorasick.Automaton()
+        for surface in shared.value:
+            surfaces.add_word(surface, len(surface))
+        surfaces.make_automaton()
+        for batch in batches:
+            tokens = [longest_matches(t, surfaces) if len(surfaces) else [] for t in batch.columns[-1].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tokens, pa.list_(pa.string()))],
+                                             [*batch.schema.names[:-1], "tokens"])
 
-def lemma_frequency(df: DataFrame, text: str, lexicon: DataFrame, top: int = 50,
-                    pos: Sequence[str] = ("名詞", "動詞", "形容詞")) -> DataFrame:
-    """Top (base_form, pos) pairs of content words, segmenting texts with a user-supplied lexicon.
+    rows = df.filter(c(text).isNotNull()).select(*[c(k).alias(f"_k{i}") for i, k in enumerate(keep)], c(text).alias("_t"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("tokens", T.ArrayType(T.StringType()))])
+    return rows.mapInArrow(cut, schema).toDF(*keep, "tokens")
 
-    The lexicon (surface, base_form, pos) is read to build one pattern, so it
-    is bounded by ``MAX_LEXICON`` entries; its table is broadcast after that check.
-    """
+
+CONTENT = ("名詞", "動詞", "形容詞")
+
+
+def lemma_frequency(df: DataFrame, text: str, lexicon: DataFrame, top: int = 50, pos: Sequence[str] = CONTENT) -> DataFrame:
+    """Top (base_form, pos) pairs of content words, segmenting texts with a lexicon (surface, base_form, pos)."""
     require_columns(lexicon, ["surface", "base_form", "pos"])
-    surfaces = [r[0] for r in lexicon.select("surface").distinct().limit(MAX_LEXICON + 1).collect()]
-    if len(surfaces) > MAX_LEXICON:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON} surfaces")
-    pattern = lexicon_pattern(surfaces)
-    toks = df.filter(c(text).isNotNull()).select(F.explode(segment(c(text), pattern)).alias("surface"))
-    lex = F.broadcast(lexicon.select("surface", "base_form", "pos").filter(F.col("pos").isin(list(pos))))
-    counts = toks.join(lex, "surface").groupBy("base_form", "pos").agg(F.count(F.lit(1)).alias("count"))
+    surfaces = segmented(df, text, lexicon).select(F.explode("tokens").alias("surface")).groupBy("surface").count()
+    known = lexicon.select("surface", "base_form", "pos").filter(F.col("pos").isin(list(pos)))
+    counts = surfaces.join(known, "surface").groupBy("base_form", "pos").agg(F.sum("count").alias("count"))
     best = counts.orderBy(F.col("count").desc(), "base_form", "pos").limit(top)
     w = Window.orderBy(F.col("count").desc(), "base_form", "pos")
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "base_form", "pos", "count")
 
 
+def base_forms(df: DataFrame, id_col: str, text: str, lexicon: DataFrame, pos: Sequence[str] = CONTENT) -> DataFrame:
+    """(id_col, tokens): the base forms of each text's content words; an empty array where it has none.
+
+    ``id_col`` must be unique. A surface with several entries counts for each.
+    """
+    tokens = segmented(df, text, lexicon, [id_col])
+    known = lexicon.filter(F.col("pos").isin(list(pos))).select("surface", "base_form")
+    forms = (tokens.select(c(id_col), F.explode("tokens").alias("surface")).join(known, "surface")
+             .groupBy(c(id_col)).agg(F.collect_list("base_form").alias("_forms")))
+    return tokens.select(c(id_col)).join(forms, id_col, "left").select(c(id_col), F.coalesce("_forms", F.array().cast("array<string>")).alias("tokens"))
+
+
 def terms(text: Column, stop_words: Sequence[str] | None = None) -> Column:
     """Lower-cased runs of 2+ word characters with stop words removed."""
     stops = sorted(ENGLISH_STOP_WORDS if stop_words is None else stop_words)
@@ -89,9 +127,9 @@ def terms(text: Column, stop_words: Sequence[str] | None = None) -> Column:
     return F.filter(toks, lambda t: ~F.array_contains(stop_arr, t))
 
 
-def vocabulary(df: DataFrame, text: str, max_features: int = 100, stop_words: Sequence[str] | None = None) -> list[str]:
-    """The ``max_features`` most frequent terms of the corpus, ties by term (a bounded top-k)."""
-    toks = df.filter(c(text).isNotNull()).select(F.explode(terms(c(text), stop_words)).alias("term"))
+def vocabulary(tokens: DataFrame, column: str, max_features: int = 100) -> list[str]:
+    """The ``max_features`` most frequent terms of the arrays in ``column``, ties by term (a bounded top-k)."""
+    toks = tokens.select(F.explode(c(column)).alias("term"))
     top = toks.groupBy("term").count().orderBy(F.col("count").desc(), "term").limit(max_features)
     return [r["term"] for r in top.collect()]
 
@@ -100,7 +138,7 @@ def document_term_counts(df: DataFrame, id_col: str, text: str, max_features: in
                          stop_words: Sequence[str] | None = None) -> DataFrame:
     """Sparse counts ``(id, term, count)`` of the vocabulary terms present in each document."""
     require_columns(df, [id_col, text])
-    vocab = vocabulary(df, text, max_features, stop_words)
+    vocab = vocabulary(df.select(terms(c(text), stop_words).alias("_t")), "_t", max_features)
     vocab_arr = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
     rows = df.filter(c(text).isNotNull()).select(c(id_col).alias(id_col), F.explode(terms(c(text), stop_words)).alias("term"))
     return (rows.filter(F.array_contains(vocab_arr, F.col("term"))).groupBy(id_col, "term")
@@ -115,21 +153,24 @@ class TopicFit:
     id_col: str
 
 
-def lda(df: DataFrame, id_col: str, text: str, n_topics: int = 5, max_features: int = 100, seed: int = 42,
-        passes: int = 10, stop_words: Sequence[str] | None = None, model_path: str | None = None) -> TopicFit:
-    """LDA on the document-term counts: online variational Bayes, ``passes`` full passes, priors 1/k."""
+def lda(docs: DataFrame, id_col: str, tokens: str, n_topics: int = 5, max_features: int = 100, seed: int = 42,
+        passes: int = 10, model_path: str | None = None) -> TopicFit:
+    """LDA on the counts of the most frequent tokens: online variational Bayes, ``passes`` full passes, priors 1/k.
+
+    ``tokens`` names an array of strings, from :func:`terms`, :func:`base_forms` or any other tokeniser.
+    """
     if not 2 <= n_topics <= 20:
         raise ValueError("n_topics must lie between 2 and 20")
-    vocab = vocabulary(df, text, max_features, stop_words)
-    rows = df.filter(c(text).isNotNull()).select(c(id_col).alias(id_col), terms(c(text), stop_words).alias("_t"))
+    vocab = vocabulary(docs, tokens, max_features)
+    rows = docs.filter(c(tokens).isNotNull()).select(c(id_col).alias(id_col), c(tokens).alias("_t"))
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="_t", outputCol="features")
-    docs = cv.transform(rows).select(id_col, "features").persist()
-    if docs.count() < n_topics:
+    counts = cv.transform(rows).select(id_col, "features").persist()
+    if counts.count() < n_topics:
         raise ValueError("need at least as many texts as topics")
     est = LDA(k=n_topics, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0,
               docConcentration=[1.0 / n_topics], topicConcentration=1.0 / n_topics, featuresCol="features")
-    model = fit_or_load(df.sparkSession, model_path, lambda: est.fit(docs), LocalLDAModel)
-    return TopicFit(model, vocab, docs, id_col)
+    model = fit_or_load(docs.sparkSession, model_path, lambda: est.fit(counts), LocalLDAModel)
+    return TopicFit(model, vocab, counts, id_col)
 
 
 def lda_topics(fit: TopicFit, top_terms: int = 10) -> DataFrame:
@@ -144,21 +185,20 @@ def lda_topics(fit: TopicFit, top_terms: int = 10) -> DataFrame:
 
 
 def document_topics(fit: TopicFit) -> DataFrame:
-    """Topic mixture and dominant topic (first on ties) per document."""
-    raw = vector_to_array(F.col("topicDistribution"))
-    k = fit.model.getK()
-    # A document with no vocabulary term carries no evidence: its mixture is uniform.
-    mix = F.when(F.aggregate(raw, F.lit(0.0), lambda a, x: a + x) > 0, raw).otherwise(
-        F.array_repeat(F.lit(1.0 / k), k))
-    out = fit.model.transform(fit.docs).select(fit.id_col, mix.alias("mixture"))
+    """Topic mixture and dominant topic (first on ties) per document; both null where it has no term of the vocabulary."""
+    counted = F.exists(vector_to_array(F.col("features")), lambda x: x > 0)
+    out = fit.model.transform(fit.docs).select(fit.id_col, F.when(counted, vector_to_array(F.col("topicDistribution"))).alias("mixture"))
     return out.withColumn("dominant_topic", (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int"))
 
 
 def topic_shares(doc_topics: DataFrame) -> DataFrame:
-    """Documents per dominant topic and their share (%)."""
-    per = doc_topics.groupBy("dominant_topic").agg(F.count(F.lit(1)).alias("documents"))
-    return per.select(F.col("dominant_topic").alias("topic"), "documents",
-                      (100.0 * F.col("documents") / F.sum("documents").over(Window.partitionBy())).alias("share_pct"))
+    """Documents per dominant topic and their share (%) of all documents with a topic.
+
+    Documents without a term of the vocabulary are counted apart, under a null topic and without a share.
+    """
+    per = doc_topics.groupBy(F.col("dominant_topic").alias("topic")).agg(F.count(F.lit(1)).alias("documents"))
+    known = F.when(F.col("topic").isNotNull(), F.col("documents"))
+    return per.select("topic", "documents", (100.0 * known / F.sum(known).over(Window.partitionBy())).alias("share_pct"))
 
 
 def sentiment_distribution(df: DataFrame, text: str, label: str) -> DataFrame:

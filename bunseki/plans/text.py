@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from bunseki.functions.model_store import model_path
 from bunseki.operators import text
-from bunseki.plans.common import table
+from bunseki.plans.common import materialize, table
 
 
 def _reviews(spark, data_dir):
@@ -31,8 +34,8 @@ def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lda(spark, data_dir):
     path = model_path(spark, "review_topics", [f"{data_dir.rstrip('/')}/review_texts.parquet"],
                       {"topics": 5, "features": 100, "seed": 42})
-    return text.lda(_reviews(spark, data_dir), "review_id", "text", n_topics=5, max_features=100, seed=42,
-                    model_path=path)
+    tokens = _reviews(spark, data_dir).select("review_id", text.terms(F.col("text")).alias("tokens"))
+    return text.lda(tokens, "review_id", "tokens", n_topics=5, max_features=100, seed=42, model_path=path)
 
 
 def lda_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,22 @@ def topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.topic_shares(text.document_topics(_lda(spark, data_dir)))
 
 
+def review_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics of Japanese reviews from dictionary words, with their terms, reviews and mean rating; each review's topic is written."""
+    reviews = _reviews(spark, data_dir)
+    tokens = materialize(text.base_forms(reviews, "review_id", "text", table(spark, data_dir, "lexicon")), "review_terms")
+    fit = text.lda(tokens, "review_id", "tokens", n_topics=5, max_features=100, seed=42)
+    topics = materialize(text.document_topics(fit).select("review_id", F.col("dominant_topic").alias("topic")), "review_topics")
+    rated = topics.filter(F.col("topic").isNotNull()).join(reviews.select("review_id", "rating"), "review_id")
+    counts = rated.groupBy("topic").agg(F.count("*").alias("reviews"), F.avg("rating").alias("mean_rating"))
+    named = text.lda_topics(fit, 10).groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
+    reviews_in = F.coalesce("reviews", F.lit(0))
+    return named.join(counts, "topic", "left").select(
+        (F.col("topic") + 1).alias("topic"), F.concat_ws(", ", F.col("_t.term")).alias("terms"), reviews_in.alias("reviews"),
+        F.try_divide(100.0 * reviews_in, F.sum(reviews_in).over(Window.partitionBy())).alias("share_pct"), "mean_rating",
+        F.lit(math.exp(fit.model.logPerplexity(fit.docs))).alias("perplexity"))
+
+
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of the existing sentiment labels."""
     return text.sentiment_distribution(_reviews(spark, data_dir), "text", "sentiment")
