@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunseki.functions.columns import (CATEGORICAL, DATETIME, NUMERIC, c, missing, require_columns,
-                                       role_of, round_half_even, value)
-from bunseki.functions.joins import broadcast_if_small
+from bunseki.functions.columns import (CATEGORICAL, DATETIME, NUMERIC, c, missing, q, require_columns,
+                                       role_of, round_half_even, small_frame, value)
 from bunseki.functions.quantiles import approximate_quantiles, exact_quantiles, stacked
+from bunseki.functions.ranking import with_position
 
 
 def _long_counts(df: DataFrame) -> DataFrame:
@@ -88,19 +90,45 @@ def missing_report(df: DataFrame) -> DataFrame:
                       F.row_number().over(w).cast("int").alias("rank"))
 
 
+SORTED_ROWS = 100_000
+
+
+def page_index(df: DataFrame, order_by: Sequence[Column | str], path: str) -> DataFrame:
+    """Store the rows in order, with ``row_number`` and the number of ``rows``, for :func:`indexed_page`.
+
+    Every file holds one range of positions, so any page is found by the files' statistics.
+    ``order_by`` should be a total order; the folder ``path`` must not exist yet.
+    """
+    placed = with_position(df, [c(o) if isinstance(o, str) else o for o in order_by], name="row_number")
+    ranges = placed.withColumn("rows", F.lit(df.count())).repartitionByRange("row_number").sortWithinPartitions("row_number")
+    ranges.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def indexed_page(index: DataFrame, page: int = 1, page_size: int = 20) -> DataFrame:
+    """One page of a stored :func:`page_index`, with ``row_number`` and the page count, reading only its own range."""
+    start = (page - 1) * page_size
+    pages = F.ceil(F.col("rows") / F.lit(page_size)).cast("long").alias("pages")
+    return index.filter(F.col("row_number").between(start + 1, start + page_size)).select(
+        "row_number", pages, *[c(n) for n in index.columns if n not in ("row_number", "rows")])
+
+
 def page_rows(df: DataFrame, order_by: Sequence[Column | str], page: int = 1, page_size: int = 20) -> DataFrame:
     """One 1-based page under ``order_by``, with ``row_number`` and the page count.
 
     Only the first ``page·page_size`` rows of each partition are kept before the
-    final merge (Spark's top-k), so a page costs one scan, not a full sort.
+    final merge (Spark's top-k), so a page costs one scan, not a full sort. Pages beyond
+    ``SORTED_ROWS`` rows number all rows by ranges instead; :func:`page_index` keeps such numbers.
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
     order = [c(o) if isinstance(o, str) else o for o in order_by]
     start = (page - 1) * page_size
-    top = df.orderBy(*order).limit(start + page_size)
-    w = Window.orderBy(*order)
-    numbered = top.withColumn("row_number", F.row_number().over(w).cast("long")).filter(F.col("row_number") > start)
+    if start + page_size > SORTED_ROWS:
+        numbered = with_position(df, order, name="row_number").filter(F.col("row_number").between(start + 1, start + page_size))
+    else:
+        top = df.orderBy(*order).limit(start + page_size)
+        numbered = top.withColumn("row_number", F.row_number().over(Window.orderBy(*order)).cast("long")).filter(F.col("row_number") > start)
     pages = df.agg(F.ceil(F.count(F.lit(1)) / F.lit(page_size)).cast("long").alias("pages"))
     return numbered.crossJoin(F.broadcast(pages)).select("row_number", "pages", *[c(n) for n in df.columns])
 
@@ -203,31 +231,39 @@ def box_stats(df: DataFrame, column: str, by: str) -> DataFrame:
 def kde(df: DataFrame, column: str, by: str, grid: int = 200) -> DataFrame:
     """Gaussian kernel density per group on a grid, weighted by the group's share of rows.
 
-    Bandwidth s·n^(−1/5); the grid spans min − 3h to max + 3h. Values are first
-    collapsed to (group, value, count) and the grid (200 points per group,
-    broadcast after a size check) is joined to them, so a large group's values
-    stay spread over many tasks; the kernel is then summed per point. A group whose
-    values are all equal has no bandwidth and gets a null density.
+    Bandwidth s·n^(−1/5); the grid spans min − 3h to max + 3h. Each task adds up the
+    kernels of its rows and emits one total per group and grid point, so no value is
+    shuffled. A group whose values are all equal has no bandwidth and gets a null
+    density; a group with fewer than two values is left out.
     """
     require_columns(df, [column, by])
-    rows = df.select(c(by).alias(by), value(df, column).alias("_x")).filter(
-        c(by).isNotNull() & F.col("_x").isNotNull())
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    stats = (rows.groupBy(by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"),
-                                  F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-             .filter(F.col("_n") >= 2).crossJoin(F.broadcast(total))
-             .withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2)))
-    points = stats.crossJoin(df.sparkSession.range(1, grid + 1).select(F.col("id").cast("int").alias("point")))
-    start = F.col("_lo") - 3 * F.col("_h")
-    step = ((F.col("_hi") + 3 * F.col("_h")) - start) / (grid - 1)
-    points = points.withColumn("x", start + (F.col("point") - 1) * step)
-    values = rows.groupBy(by, "_x").agg(F.count(F.lit(1)).alias("_w"))
-    z = F.try_divide(F.col("x") - F.col("_x"), F.col("_h"))
-    contrib = F.col("_w") * F.exp(-0.5 * z * z)
-    norm = F.try_divide(F.col("_n") / F.col("_total"), F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
-    points = broadcast_if_small(points)
-    return (values.join(points, by).groupBy(by, "point", "x", "_n", "_total", "_h").agg(F.sum(contrib).alias("_k"))
-            .select(by, "point", "x", (norm * F.col("_k")).alias("density")))
+    rows = df.select(c(by).alias(by), value(df, column).alias("_x")).filter(c(by).isNotNull() & F.col("_x").isNotNull())
+    stats = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("_x").alias("s"), F.min("_x").alias("low"),
+                                 F.max("_x").alias("high")).orderBy(by).collect()
+    total, groups = sum(r.n for r in stats), [r for r in stats if r.n >= 2]
+    width = [r.s * r.n ** -0.2 for r in groups]
+    points = [np.linspace(r.low - 3 * h, r.high + 3 * h, grid) for r, h in zip(groups, width)]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(groups), grid))
+        for batch in batches:
+            group, x = (column.to_numpy() for column in batch.columns)
+            for g in np.unique(group):
+                own = x[group == g]
+                for first in range(0, len(own), 5_000):
+                    z = (points[g][:, None] - own[None, first:first + 5_000]) / width[g]
+                    totals[g] += np.exp(-0.5 * z * z).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(groups)), pa.int32()), pa.array(totals.tolist(), pa.list_(pa.float64()))], ["_g", "sums"])
+
+    spark, kind = df.sparkSession, rows.schema[by].dataType.simpleString()
+    names = F.broadcast(small_frame(spark, [(g, r[0], r.n, h) for g, (r, h) in enumerate(zip(groups, width))],
+                                    f"_g int, {q(by)} {kind}, _n bigint, _h double"))
+    spread = rows.join(names.filter("_h > 0"), by).select("_g", "_x").mapInArrow(summed, "_g int, sums array<double>")
+    kernels = spread.groupBy("_g").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(grid)]).alias("_k"))
+    xs = small_frame(spark, [(g, x.tolist()) for g, x in enumerate(points)], "_g int, _xs array<double>")
+    norm = F.try_divide(F.lit(1.0), F.lit(total) * F.col("_h") * math.sqrt(2 * math.pi))
+    return (names.join(xs, "_g").join(kernels, "_g", "left").select(c(by), "_h", "_k", F.posexplode("_xs").alias("_i", "x"))
+            .select(c(by), (F.col("_i") + 1).alias("point"), "x", F.when(F.col("_h") > 0, norm * F.get("_k", F.col("_i"))).alias("density")))
 
 
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], variable: str = "variable",

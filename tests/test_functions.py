@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bunseki.functions import quantiles
 from bunseki.functions.quantiles import exact_quantiles
 from bunseki.functions.ranking import with_position
+from bunseki.operators import profile
 
 
 def test_positions_are_a_stable_permutation(spark):
@@ -60,3 +61,18 @@ def test_page_past_the_end_is_empty(spark):
     assert page_rows(df, ["i"], page=3, page_size=20).count() == 5
     assert page_rows(df, ["i"], page=4, page_size=20).count() == 0
     assert page_rows(df, ["i"], page=1).first()["pages"] == 3
+
+
+def test_deep_pages_read_their_own_range(spark, monkeypatch, tmp_path):
+    df = spark.range(5000).selectExpr("(id * 7919) % 5000 AS i", "id AS other").repartition(6)
+    monkeypatch.setattr(profile, "SORTED_ROWS", 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    index = profile.page_index(df, ["i"], str(tmp_path / "index"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for page in (1, 6, 200, 250, 251):
+        expected = [(i + 1, 250, i) for i in range((page - 1) * 20, min(page * 20, 5000))]
+        for got in (profile.page_rows(df, ["i"], page=page), profile.indexed_page(index, page)):
+            assert sorted((r.row_number, r.pages, r.i) for r in got.collect()) == expected
+    files = profile.indexed_page(index, 200).select(F.input_file_name()).distinct().count()
+    ranges = index.groupBy(F.input_file_name()).agg(F.min("row_number").alias("low"), F.max("row_number").alias("high")).orderBy("low").collect()
+    assert files <= 2 < len(ranges) and all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
