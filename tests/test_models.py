@@ -464,3 +464,26 @@ def test_banded_kendall_matches_brute_force(spark, small_dir):
             k = pdf[[a, b]].dropna()
             assert math.isclose(got.loc[(a, b), "tau_b"], _tau_b_brute(k[a].to_numpy(float), k[b].to_numpy(float)),
                                 abs_tol=1e-12)
+
+
+def test_kendall_counts_with_ties_and_weights():
+    from bunseki.operators.correlation import _ordered_pairs
+
+    rng = np.random.default_rng(2)
+    for n, levels in [(0, 1), (1, 1), (2, 2), (50, 3), (80, 200), (60, 1)]:
+        x, y, w = rng.integers(0, levels, n).astype(float), rng.integers(0, max(2, levels // 2), n).astype(float), rng.integers(1, 5, n).astype(float)
+        signs = np.sign(x[:, None] - x[None]) * np.sign(y[:, None] - y[None]) * w[:, None] * w[None]
+        assert _ordered_pairs(x, y, w) == signs.sum() / 2
+
+
+def test_kendall_of_a_two_valued_column_is_never_one_group(spark, monkeypatch):
+    from bunseki.operators import correlation
+
+    rng = np.random.default_rng(9)
+    rows = pd.DataFrame({"flag": rng.integers(0, 2, 3000).astype(float), "x": rng.normal(size=3000)})
+    largest = []
+    apply = type(spark.range(1).groupBy("id")).applyInPandas
+    monkeypatch.setattr(type(spark.range(1).groupBy("id")), "applyInPandas", lambda self, *a: largest.append(self.count().agg({"count": "max"}).first()[0]) or apply(self, *a))
+    got = correlation.corr_kendall(spark.createDataFrame(rows), ["flag", "x"], band_cells=100).toPandas().set_index(["col_a", "col_b"])
+    assert math.isclose(got.loc[("flag", "x"), "tau_b"], _tau_b_brute(rows["flag"].to_numpy(), rows["x"].to_numpy()), abs_tol=1e-12)
+    assert largest[0] < 300
