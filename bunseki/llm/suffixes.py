@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bunseki.functions.columns import c, q
 from bunseki.llm.common import RangeHash
-from bunseki.plans.common import materialize, table
+from bunseki.plans.common import table
 
 LEAD = 64
 LONGEST_RUN = 256
@@ -113,13 +113,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
             .filter("met > 1 or twice").withColumns({"again": F.count("*").over(same) > 1, "nth": F.row_number().over(same.orderBy("key", "at"))}))
     lists = runs.groupBy("key").agg(F.collect_set(F.when(F.col("again"), F.struct("at", (F.col("at") + F.col("n") + length - 1).alias("end")))).alias("spans"),
                                     F.collect_set(F.when((F.col("mixed") | F.col("twice")) & (F.col("nth") == 1), F.struct("at", "n", "anchor"))).alias("open"))
-    # Texts are joined once; those with open stretches are needed again, so the join is written.
-    known = materialize(rows.join(lists, "key", "left"), "repeats")
+    # Both uses of this join read all its columns, so that Spark shuffles texts and lists once and reads them twice.
+    known = rows.join(lists, "key", "left").select("key", "id", "text", "spans", "open")
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [(key, r["at"], r["n"], text[r["anchor"]:r["anchor"] + LEAD], text[r["at"]:r["at"] + r["n"] - 1 + length])
-                   for key, text, todo in zip(*(batch.column(x).to_pylist() for x in ("key", "text", "open"))) for r in todo]
+                   for key, text, todo in zip(*(batch.column(x).to_pylist() for x in ("key", "text", "open"))) for r in todo or ()]
             yield pa.RecordBatch.from_pylist([dict(zip(OPEN.names, r)) for r in out], OPEN)
 
     def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +137,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
             waiting = held.slice(ready).to_batches()
             yield _spans(held.slice(0, ready), length)
 
-    sorted_runs = known.filter(F.size("open") > 0).select("key", "text", "open").mapInArrow(
-        opened, "key long, at int, n int, lead binary, covered binary")
+    sorted_runs = known.mapInArrow(opened, "key long, at int, n int, lead binary, covered binary")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     more = (sorted_runs.repartitionByRange(parts, "lead").sortWithinPartitions("lead").mapInArrow(decided, "key long, at int, end int")
             .groupBy("key").agg(F.collect_set(F.struct("at", "end")).alias("more")))
@@ -151,7 +150,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(map(len, texts), pa.int64()), pa.array(kept, pa.binary()), pa.array(gaps, pa.int64())],
                                              [id_col, "n_bytes", "kept", "n_spans"])
 
-    return known.join(more, "key", "left").select("id", "text", "spans", "more").mapInArrow(
+    return known.join(more, "key", "left").select("key", "id", "text", "spans", "open", "more").mapInArrow(
         cleaned, f"{q(id_col)} {rows.schema['id'].dataType.simpleString()}, n_bytes long, kept binary, n_spans long")
 
 
