@@ -123,8 +123,8 @@ def fit(texts: list[str], labels: np.ndarray, n_labels: int, rounds: int = 25, c
 
 def training_sample(docs: DataFrame, learn: Column, text_col: str, label_col: str, per_label: int, longest: int) -> DataFrame:
     """About ``per_label`` labelled rows (text, label) of each language, at most twice that many in all, drawn by a hash of the text."""
-    rows = docs.filter(learn).select(c(text_col).cast("string").alias("text"), c(label_col).cast("string").alias("label")).filter(
-        F.col("label").isNotNull() & F.length("text").between(1, longest))
+    rows = docs.filter(learn).select(F.left(c(text_col).cast("string"), F.lit(longest)).alias("text"), c(label_col).cast("string").alias("label")).filter(
+        F.col("label").isNotNull() & (F.col("text") != ""))
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_label / n))]) if sizes else F.create_map()
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.lit(1_000_003) * F.try_element_at(shares, F.col("label"))
@@ -138,7 +138,7 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
     Returns (id_col, *keep, lang_pred, score, clarity). Clarity is the mean of each word's own
     highest probability, which a text in several languages keeps high. The field is fitted on a sample of the rows
     where ``learn`` is true and a language is given: about ``per_label`` texts of
-    each language, of at most ``longest`` characters. Prediction reads the text only.
+    each language, of which it sees at most ``longest`` characters. Prediction reads the whole text and nothing else.
     Null texts and texts without a letter get ``und``, score 0 and clarity 0, as does every
     text when no row has a language. Repeated rows are predicted each.
     """
@@ -166,7 +166,7 @@ def identify(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: s
             mean = np.add.reduceat(chances, first, axis=0) / counts[some, None]
             best = np.add.reduceat(chances.max(axis=1), first) / counts[some]
             for i, k, p, b in zip(some.tolist(), mean.argmax(axis=1).tolist(), mean.max(axis=1).tolist(), best.tolist()):
-                if counts[i] > 3 or any(map(str.isalpha, texts.column(0)[i].as_py())):
+                if any(map(str.isalpha, texts.column(0)[i].as_py())):
                     found[i], sure[i], clear[i] = labels[k], min(1.0, p), min(1.0, b)
         return found, sure, clear
 

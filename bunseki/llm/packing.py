@@ -28,8 +28,8 @@ ROWS_PER_BUCKET = 50_000
 class WordEncoder:
     """Token ids of whole texts for a tokenizer file whose tokens never span white space.
 
-    Ids equal those of the ``tokenizers`` library with special strings read as
-    ordinary text. Each distinct word is encoded once and remembered, up to
+    Ids equal those of the ``tokenizers`` library, which turns the special strings of the
+    tokenizer into their own ids, wherever they stand. Each distinct word is encoded once and remembered, up to
     ``WORDS_KEPT`` words. Words of Latin letters go through ``tiktoken`` with the
     same merges, the mark for a word's end being a blank; all others go through
     the library itself.
@@ -37,11 +37,11 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         special = {t["id"] for t in spec["added_tokens"]}
+        self.marks = [t["content"] for t in spec["added_tokens"]]
         # The printable stand-ins of byte-level vocabularies: visible bytes stand for themselves, others follow from 256.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
@@ -55,7 +55,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, word: str) -> bytes:
-        if max(word) < "ƀ" and min(word) > "\x1f":
+        if max(word) < "ƀ" and min(word) > "\x1f" and not any(mark in word for mark in self.marks):
             text = unicodedata.normalize("NFC", word).lower()
             ids = self.merges.encode_ordinary(" ".join(self.pieces.findall(text)) + " ")
         else:
@@ -109,7 +109,8 @@ def schedule(sizes: DataFrame, window: int, shares: dict[str, float] | None = No
     round), so rounds need no loop: two running sums give the order. Both are taken
     within hashed buckets and shifted by the buckets' totals, so neither a large
     source nor the whole stream is sorted in one task. ``shares`` default to the
-    sources' own shares of all tokens; a source without a share is served last.
+    sources' own shares of all tokens; sources without a share
+    follow in rounds of their own.
     """
     buckets = max(1, math.ceil(sizes.count() / ROWS_PER_BUCKET))
     queued = sizes.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
@@ -125,9 +126,10 @@ def schedule(sizes: DataFrame, window: int, shares: dict[str, float] | None = No
         earned = F.coalesce(F.try_element_at(weights, F.col("source")), F.lit(0.0))
     queue = Window.partitionBy("source", "bucket").orderBy("row")
     sent = (queued.join(totals, ["source", "bucket"]).withColumn("end", F.col("before") + F.sum("n").over(queue))
-            .withColumn("round", F.when(earned > 0, F.ceil(F.col("end") / earned)).otherwise(F.lit(2 ** 62))))
-    last = sent.filter(F.col("round") < 2 ** 62).agg(F.max("round")).first()[0] or 0
-    sent = sent.withColumn("span", F.least(F.floor(F.col("round") * buckets / F.lit(last + 1)), F.lit(buckets)))
+            .withColumns({"round": F.when(earned > 0, F.ceil(F.col("end") / earned)), "late": F.ceil(F.col("end") / window)}))
+    last, late = (x or 0 for x in sent.agg(F.max("round"), F.max(F.when(F.col("round").isNull(), F.col("late")))).first())
+    sent = sent.withColumn("round", F.coalesce("round", F.col("late") + last))
+    sent = sent.withColumn("span", F.floor(F.col("round") * F.lit(buckets / (last + late + 1))))
     spans = sent.groupBy("span").agg(F.sum("n").alias("held"))
     spans = spans.select("span", (F.sum("held").over(Window.orderBy("span")) - F.col("held")).alias("earlier"))
     order = Window.partitionBy("span").orderBy("round", "source", "end")

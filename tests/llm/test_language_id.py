@@ -20,18 +20,28 @@ def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(1)
     rows = [(i, text(rng, lang, 1 + i % 60).title(), lang, i % 4 > 0, "x") for i in range(400) for lang in [rng.choice(list(SYLLABLES))]]
     odd = [(400, None, "aa", True, "x"), (401, "12 !? 、", "bb", True, "x"), (402, "", None, False, None), (403, text(rng, "bb", 40_000), None, None, "x"),
-           (404, "Heit", None, None, None), (404, "Heit", None, None, None)]
+           (404, "Heit", None, None, None), (404, "Heit", None, None, None), (405, "😀 😀 😀 😀 😀", "aa", True, "x"), (406, "— – — – —", None, None, None),
+           (407, "。 、 「 」 … 〜", None, None, None)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, learn boolean, score string")
     got = {r.doc_id: r for r in language_id.identify(docs, F.col("learn"), per_label=60).collect()}
     right = [got[i].lang_pred == lang for i, _, lang, learn, _ in rows if not learn]
     assert np.mean(right) > 0.97
-    assert [got[i].lang_pred for i in range(400, 405)] == ["und", "und", "und", "bb", "bb"]
+    assert [got[i].lang_pred for i in range(400, 408)] == ["und", "und", "und", "bb", "bb", "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in got.values())
     unlabelled = language_id.identify(docs.filter("lang is null"), F.lit(True))
     assert {(r.lang_pred, r.score) for r in unlabelled.collect()} == {("und", 0.0)}
     assert language_id.identify(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_known_only_from_long_texts(spark):
+    rng = random.Random(6)
+    rows = [(i, text(rng, lang, 2000 if lang == "cc" else 30), lang) for i in range(60) for lang in [list(SYLLABLES)[i % 3]]]
+    rows += [(100, text(rng, "cc", 30), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language_id.identify(docs, F.lit(True), longest=300).collect()}
+    assert got[100] == "cc"
+
+
 def test_words_of_a_mixed_text_follow_the_switch():
     rng = random.Random(2)
     texts = [text(rng, lang, 50) for lang in SYLLABLES for _ in range(40)]

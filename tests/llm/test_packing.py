@@ -14,14 +14,12 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 @pytest.fixture(scope="module")
 def library():
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(TOKENIZER)
 
 
 def test_word_encoder_equals_the_library(library):
     texts = ["", " ", "Hello, world's  état\n\tIt'S 12,345 cafés!!", "a\x1cb\x1fc\x85d　e", "ΣΑΣ 日本語 İstanbul 😀😀", "x\x00y",
-             "<|endoftext|> a<|startoftext|>b", "don't'll''s 's", "Ünïcödé ﬁ ½ à", "́a ́"]
+             "<|endoftext|> a<|startoftext|>b", "x<|endoftext|><|endoftext|>é <|ENDOFTEXT|> <|end oftext|>", "don't'll''s 's", "Ünïcödé ﬁ ½ à", "́a ́"]
     encode = packing.WordEncoder(TOKENIZER)
     for text in texts + texts:
         assert np.frombuffer(encode(text), "<u2").tolist() == library.encode(text, add_special_tokens=False).ids, text
@@ -61,5 +59,14 @@ def test_sources_keep_their_shares_throughout(spark):
         assert abs(small / 10_000 - want) < 0.02
 
 
+def test_sources_without_a_share_come_last(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ROWS_PER_BUCKET", 300)
+    sizes = spark.createDataFrame([(i, ("a", "b", "other", "more")[i % 4], 10 + i % 5) for i in range(4000)], "row long, source string, n long")
+    placed = sizes.join(packing.schedule(sizes, 1000, {"a": 3.0, "b": 1.0, "absent": 1.0}), "row").orderBy("position").collect()
+    ends = [r.position + r.n for r in placed]
+    assert [r.position for r in placed] == [0, *ends[:-1]]
+    assert {r.source for r in placed[:2000]} == {"a", "b"} and {r.source for r in placed[2000:]} == {"other", "more"}
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string, source string"), TOKENIZER).count() == 0
