@@ -13,7 +13,7 @@ from bunseki.functions.columns import c
 from bunseki.llm.common import checkpoint
 from bunseki.plans.common import table
 
-BITS = 48
+BITS = 32
 QUERIES_PER_TASK = 2_000
 
 
@@ -78,14 +78,16 @@ def _closest(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int) ->
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-            trees: int = 32, least: int = 40_000, share: float = 0.9) -> DataFrame:
+            trees: int = 96, share: float = 0.5) -> DataFrame:
     """The ``k`` rows found nearest to each row where ``queries`` is true: (query_id, rank, id_col, score).
 
     Each block of rows keeps ``trees`` sorted arrays of hash strings. A query first
     counts its matches at every prefix length in all arrays of all blocks. It then
-    ascends in all trees at once from the longest prefix to the first at which
-    ``least`` matches, and ``share`` times the number of rows, are reached. All rows
-    matched there are compared by exact Euclidean distance in double precision; ties
+    ascends in all trees at once from the longest prefix to the first at which all
+    trees together have ``share`` times as many matches as there are rows. A row often matches
+    in several trees, so this is about four tenths of the rows by default, and more trees find more
+    neighbours among as many. There are always enough matches for ``k`` rows besides the query. All rows
+    matched are compared by exact Euclidean distance in double precision; ties
     go to the smaller id. A row never finds its own id. Null or zero vectors, vectors with null or non-finite components, vectors of another
     length than most, and rows with a null id take no part.
     """
@@ -119,7 +121,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec
 
     levels = [f"m{x}" for x in range(BITS + 1)]
     matched = blocks.crossJoin(_pack(asked, "q_")).mapInArrow(counted, "query_id long, " + ", ".join(f"{m} long" for m in levels))
-    enough = F.lit(max(least, int(share * total)))
+    enough = F.lit(max(trees * (k + 1), int(share * total)))
     stop = F.greatest(F.lit(0), *[F.when(F.col(m) >= enough, x) for x, m in enumerate(levels)])
     stops = checkpoint(matched.groupBy("query_id").agg(*[F.sum(m).alias(m) for m in levels]).select("query_id", stop.alias("level")))
     levelled = asked.join(stops, F.col("id") == F.col("query_id")).select("id", stops["level"], "vector")

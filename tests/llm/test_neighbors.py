@@ -18,9 +18,10 @@ def found(df):
 
 def test_recall_and_exact_scores(spark):
     rng = np.random.default_rng(6)
-    points = (rng.normal(size=(30, 16))[rng.integers(0, 30, 4000)] + 0.7 * rng.normal(size=(4000, 16))).tolist()
+    groups = rng.normal(size=(30, 16))[rng.integers(0, 30, 2000)] + 0.7 * rng.normal(size=(2000, 16))
+    points = np.concatenate([groups, rng.normal(size=(2000, 16)) * 2]).tolist()
     docs = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>").repartition(5)
-    got, matrix, right = found(nearest(docs, F.col("vec_id") % 50 == 0, least=1500, share=0.2)), np.array(points), 0
+    got, matrix, right = found(nearest(docs, F.col("vec_id") % 50 == 0)), np.array(points), 0
     assert sorted(got) == list(range(0, 4000, 50))
     for query, near in got.items():
         exact = np.sqrt(((matrix - matrix[query]) ** 2).sum(axis=1))
