@@ -17,7 +17,7 @@ from bunseki.plans.common import table
 
 SLOTS = 1 << 18
 UNKNOWN = "und"
-FEATURE_BYTES, SCORED_BYTES = 2 << 20, 12 << 20
+FEATURE_BYTES, SCORED_BYTES = 2 << 20, 6 << 20
 
 
 @dataclass

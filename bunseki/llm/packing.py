@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ WORDS_KEPT = 400_000
 ROWS_PER_BUCKET = 50_000
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of whole texts for a tokenizer file whose tokens never span white space.
 
     Ids equal those of the ``tokenizers`` library, which turns the special strings of the
@@ -41,7 +42,8 @@ class WordEncoder:
             spec = json.load(f)
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         special = {t["id"] for t in spec["added_tokens"]}
-        self.marks = [t["content"] for t in spec["added_tokens"]]
+        # The tokenizer finds special strings before words, and takes four marks for text that str.split takes for white space.
+        self.whole = [*(t["content"] for t in spec["added_tokens"]), *"\x1c\x1d\x1e\x1f"]
         # The printable stand-ins of byte-level vocabularies: visible bytes stand for themselves, others follow from 256.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
@@ -52,31 +54,23 @@ class WordEncoder:
                 word = token.removesuffix("</w>") or token
                 ranks[bytes(byte[x] for x in word) + b" " * (word != token)] = rank
         self.merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, word: str) -> bytes:
-        if max(word) < "ƀ" and min(word) > "\x1f" and not any(mark in word for mark in self.marks):
+    def __missing__(self, word: str) -> bytes:
+        if max(word) < "ƀ" and min(word) > "\x1f":
             text = unicodedata.normalize("NFC", word).lower()
             ids = self.merges.encode_ordinary(" ".join(self.pieces.findall(text)) + " ")
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u2").tobytes()
+        self[word] = found = struct.pack(f"<{len(ids)}H", *ids)
+        return found
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian 16-bit numbers."""
-        if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # white space to str.split, but not to the tokenizer
+        if any(mark in text for mark in self.whole):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
-        words, known = text.split(), self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > WORDS_KEPT:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._encode(word)
-        return b"".join([known[w] for w in words])
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
