@@ -30,7 +30,8 @@ def ttest_independent(df: DataFrame, column: str, group: str, levels: Sequence[s
     """Pooled-variance two-sample t test between two levels; group 1 is ``levels[0]``.
 
     Without ``levels`` the two present levels are taken in sorted order; more or
-    fewer than two is an error, as is a given level without a row.
+    fewer than two is an error, as is a given level without a row. A level with a single
+    row adds nothing to the pooled variance; with one row each there is no test.
     """
     require_columns(df, [column, group])
     x = value(df, column)
@@ -47,7 +48,8 @@ def ttest_independent(df: DataFrame, column: str, group: str, levels: Sequence[s
         F.avg(F.when(g == a, x)).alias("mean1"), F.avg(F.when(g == b, x)).alias("mean2"),
         F.var_samp(F.when(g == a, x)).alias("_v1"), F.var_samp(F.when(g == b, x)).alias("_v2"))
     dof = F.col("n1") + F.col("n2") - 2
-    sp2 = ((F.col("n1") - 1) * F.col("_v1") + (F.col("n2") - 1) * F.col("_v2")) / dof
+    spread = lambda n, v: (F.col(n) - 1) * F.coalesce(F.col(v), F.lit(0.0))
+    sp2 = F.try_divide(spread("n1", "_v1") + spread("n2", "_v2"), dof)
     t = F.try_divide(F.col("mean1") - F.col("mean2"), F.sqrt(sp2 * (1.0 / F.col("n1") + 1.0 / F.col("n2"))))
     absent = F.raise_error(F.lit(f"each of the levels {a} and {b} of {group} needs a row"))
     t = F.when((F.col("n1") == 0) | (F.col("n2") == 0), absent).otherwise(t)

@@ -29,6 +29,15 @@ def test_t_test_needs_both_levels(spark):
         inference.ttest_independent(df, "score", "arm", ["a", "b"]).collect()
 
 
+def test_t_test_with_a_single_row(spark):
+    df = spark.createDataFrame([("a", 5.0), ("b", 1.0), ("b", 2.0), ("b", 3.0)], "arm string, score double")
+    row = inference.ttest_independent(df, "score", "arm", ["a", "b"]).first()
+    # Pooled variance 1 with 2 degrees of freedom, so t = 3 / sqrt(4/3).
+    assert math.isclose(row.t, 3 / math.sqrt(4 / 3)) and row.df == 2 and math.isclose(row.p, 1 - row.t / math.sqrt(2 + row.t ** 2))
+    alone = inference.ttest_independent(df.filter("score IN (1, 5)"), "score", "arm", ["a", "b"]).first()
+    assert alone.t is None and alone.p is None
+
+
 def test_anova_of_single_rows_has_no_f(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "arm string, score double")
     assert inference.anova_oneway(df, "score", "arm").first().f is None
