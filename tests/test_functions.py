@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from bunseki.functions import quantiles
+from bunseki.functions.joins import right_sized
 from bunseki.functions.quantiles import exact_quantiles
 from bunseki.functions.ranking import with_position
 from bunseki.operators import profile
@@ -76,3 +77,12 @@ def test_deep_pages_read_their_own_range(spark, monkeypatch, tmp_path):
     files = profile.indexed_page(index, 200).select(F.input_file_name()).distinct().count()
     ranges = index.groupBy(F.input_file_name()).agg(F.min("row_number").alias("low"), F.max("row_number").alias("high")).orderBy("low").collect()
     assert files <= 2 < len(ranges) and all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+
+
+def test_merged_partitions_do_not_run_the_sorts_before_them(spark):
+    # Made-up rows, ranked over eight partitions.
+    df = with_position(spark.range(1000).withColumn("v", F.xxhash64("id")), [F.col("v")], name="pos", num_buckets=8)
+    merged = right_sized(df)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.rdd.getNumPartitions() == 1 and "Window" not in plan and "Sort" not in plan
+    assert sorted(r.pos for r in merged.collect()) == list(range(1, 1001))
