@@ -124,6 +124,9 @@ def _json_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+# More bytes than a file has.
+WHOLE_FILE = 1 << 42
+
 MEMBER = re.compile(r'\s*("(?:[^"\\]|\\.)*")\s*:\s*(.*)', re.DOTALL)
 
 
@@ -171,15 +174,15 @@ def json_cells(pieces: Iterable[str]) -> Iterator[tuple[int, str, str, str]]:
 
 
 def _json_lines(spark: SparkSession, path: str, orient: str) -> DataFrame:
-    """Each record as one line of JSON, in the order of the files.
+    """Each record as one line of JSON.
 
-    A file is read in pieces that are cut at commas and put in order again, so that it may
-    be larger than any value or task memory; it is parsed by one task.
+    A file is read by one task, in pieces that are cut at commas and parsed as they come, so
+    that it may be larger than any value or task memory. Files are read side by side.
     """
-    pieces = spark.read.option("lineSep", ",").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("i"), "value")
-    pieces = pieces.repartition("file").sortWithinPartitions("file", "block", "i").select("file", "value")
+    whole = spark.newSession()  # with settings of its own: each file is one partition, so its pieces come in order
+    whole.conf.set("spark.sql.files.maxPartitionBytes", WHOLE_FILE)
+    whole.conf.set("spark.sql.files.openCostInBytes", WHOLE_FILE)
+    pieces = whole.read.option("lineSep", ",").text(path).select(F.col("_metadata.file_path").alias("file"), "value")
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((file, text) for batch in batches for file, text in zip(*(column.to_pylist() for column in batch.columns)))
@@ -194,7 +197,7 @@ def _json_lines(spark: SparkSession, path: str, orient: str) -> DataFrame:
     if orient == "records":
         return found.select("value")
     cells = F.array_sort(F.collect_list(F.struct("place", F.concat("column", F.lit(":"), "value").alias("cell"))))
-    rows = found.groupBy("file", "row").agg(F.min("i").alias("i"), cells.alias("cells")).orderBy("file", "i")
+    rows = found.repartition("file", "row").groupBy("file", "row").agg(F.min("i").alias("i"), cells.alias("cells")).orderBy("file", "i")
     return rows.select(F.concat(F.lit("{"), F.concat_ws(",", F.col("cells.cell")), F.lit("}")).alias("value"))
 
 

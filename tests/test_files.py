@@ -58,3 +58,19 @@ def test_japanese_windows_files(spark, tmp_path):
     df = files.read_csv(spark, str(tmp_path / "till.tsv"), encoding="cp932", separator="\t")
     assert df.columns == ["番号", "商品", "表"]
     assert sorted(map(tuple, df.collect())) == [(1, '能力ソー\n"表"①', " 　x"), (2, None, "~\\")]
+
+
+def test_large_json_files_are_read_in_order_without_a_sort(spark, tmp_path):
+    # Made-up records in files that Spark would cut into many splits.
+    (tmp_path / "in").mkdir()
+    for i in range(3):
+        (tmp_path / "in" / f"{i}.json").write_text(json.dumps(records(400, i)), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    try:
+        lines = files._json_lines(spark, str(tmp_path / "in"), "records")
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert lines.rdd.getNumPartitions() == 3 and "Sort" not in plan and "Exchange" not in plan
+        assert rows_of(files.read_json(spark, str(tmp_path / "in"))) == expected([r for i in range(3) for r in records(400, i)])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
