@@ -24,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from bunseki.sources.ingest import PURCHASE_LOG_SCHEMA, latest_per_key, purchase_problems, split_bad
 
 WATERMARK = "45 days"
+# Tasks that share the rows of one month when a batch is written.
+MONTH_FILES = 16
 
 
 def purchase_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -73,6 +75,7 @@ def _sales_batch(root: str):
         latest = (latest_per_key(good, ["transaction_id"], "recorded_at")
                   .withColumn("day", F.col("purchased_at").cast("date"))
                   .withColumn("month", F.trunc(F.col("purchased_at").cast("date"), "MM")).persist())
+        latest.count()  # the batch is reduced once, before jobs that run side by side read it
         months = latest.select("month").distinct()
         try:
             stored = spark.read.parquet(f"{root}/versions")
@@ -80,15 +83,15 @@ def _sales_batch(root: str):
             stored = None
         if stored is not None:
             earlier = stored.filter(F.col("batch_id") < batch_id).join(F.broadcast(months), "month", "left_semi")
-            prev = (latest_per_key(earlier.drop("batch_id"), ["transaction_id"], "recorded_at")
-                    .join(latest.select("transaction_id"), "transaction_id", "left_semi"))
+            again = earlier.drop("batch_id").join(latest.select("transaction_id"), "transaction_id", "left_semi")
+            prev = latest_per_key(again, ["transaction_id"], "recorded_at")
         else:
             prev = latest.limit(0)
         old = prev.select("transaction_id", F.col("recorded_at").alias("_prev_at"), F.col("day").alias("_prev_day"),
                           F.col("store").alias("_prev_store"), F.col("quantity").alias("_prev_qty"),
                           F.col("total_amount").alias("_prev_sales"))
         cmp = latest.join(old, "transaction_id", "left")
-        winners = cmp.filter(F.col("_prev_at").isNull() | (F.col("recorded_at") > F.col("_prev_at")))
+        winners = cmp.filter(F.col("_prev_at").isNull() | (F.col("recorded_at") > F.col("_prev_at"))).persist()
         plus = winners.select("day", "store", F.lit(1).alias("transactions"),
                               F.coalesce("quantity", F.lit(0)).alias("quantity"), F.col("total_amount").alias("sales"))
         minus = winners.filter(F.col("_prev_at").isNotNull()).select(
@@ -100,7 +103,8 @@ def _sales_batch(root: str):
         (deltas.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id")
          .parquet(f"{root}/deltas"))
         (winners.select(*PURCHASE_LOG_SCHEMA.fieldNames(), "day", "month").withColumn("batch_id", F.lit(batch_id))
-         .repartition("month").write.mode("append").partitionBy("month").parquet(f"{root}/versions"))
+         .repartition("month", F.pmod(F.xxhash64("transaction_id"), F.lit(MONTH_FILES))).write.mode("append").partitionBy("month").parquet(f"{root}/versions"))
+        winners.unpersist()
         latest.unpersist()
     return run
 

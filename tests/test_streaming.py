@@ -78,3 +78,20 @@ def test_replayed_batch_counts_once(spark):
     apply(df.filter("recorded_at > '2024-01-02'"), 1)
     got = stream.daily_sales_table(spark, root).collect()
     assert [(r["transactions"], r["quantity"], r["sales"]) for r in got] == [(1, 3, 450)]
+
+
+def test_a_batch_is_read_once(spark):
+    # Made-up purchases; the accumulator counts how often their rows are computed.
+    root, count = tempfile.mkdtemp(prefix="sales-"), spark.sparkContext.accumulator(0)
+    rows = spark.range(40, numPartitions=2).selectExpr(
+        "concat('T', id) AS transaction_id", "'C1' AS customer_id", "timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(id) AS purchased_at",
+        "timestamp_ntz'2024-04-01 10:00:00' AS recorded_at", "'A' AS store", "'x' AS product_category", "'p' AS product_name", "1L AS quantity",
+        "5L AS unit_price", "5L AS total_amount", "'cash' AS payment_method")
+
+    def counted(batches):
+        for batch in batches:
+            count.add(batch.num_rows)
+            yield batch
+
+    stream._sales_batch(root)(rows.mapInArrow(counted, rows.schema), 0)
+    assert count.value == 40 and stream.daily_sales_table(spark, root).agg(F.sum("sales")).first()[0] == 200
