@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import codecs
 import itertools
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,13 +71,30 @@ def null_tokens(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFr
 SPARK_CHARSETS = ("utf-8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32")
 
 
+def all_ascii(column: pa.Array) -> bool:
+    return pc.all(pc.string_is_ascii(column), min_count=0).as_py()
+
+
+def each_text(change: Callable[[str | None], str | None], column: pa.Array) -> pa.Array:
+    """``change`` applied to a column of text, once for each distinct one."""
+    found = column.dictionary_encode()
+    return pa.array(map(change, found.dictionary.to_pylist()), pa.string()).take(found.indices)
+
+
+# Encodings that write other characters as ASCII bytes.
+SEVEN_BIT = ("iso2022", "hz", "utf-7")
+
+
 def redecoded(df: DataFrame, encoding: str) -> DataFrame:
     """Text that was read byte by byte, as ISO-8859-1, decoded from its real encoding; column names too."""
     real = lambda text: None if text is None else text.encode("iso-8859-1").decode(encoding)
+    every = bytes(range(128))
+    ascii_kept = not codecs.lookup(encoding).name.startswith(SEVEN_BIT) and every.decode(encoding, "replace") == every.decode("ascii")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(map(real, column.to_pylist()), pa.string()) for column in batch.columns], batch.schema.names)
+            yield pa.RecordBatch.from_arrays([column if ascii_kept and all_ascii(column) else each_text(real, column) for column in batch.columns],
+                                             batch.schema.names)
 
     numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
     return numbered.mapInArrow(decoded, numbered.schema).toDF(*map(real, df.columns))

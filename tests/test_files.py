@@ -3,6 +3,7 @@
 import json
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bunseki.sources import files
@@ -74,3 +75,16 @@ def test_large_json_files_are_read_in_order_without_a_sort(spark, tmp_path):
         assert rows_of(files.read_json(spark, str(tmp_path / "in"))) == expected([r for i in range(3) for r in records(400, i)])
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_each_distinct_text_is_decoded_once():
+    seen = []
+    column = pa.array(["ア", None, "b", "ア", "ア"])
+    assert files.each_text(lambda x: seen.append(x) or (x and x + "!"), column).to_pylist() == ["ア!", None, "b!", "ア!", "ア!"]
+    assert sorted(x for x in seen if x) == ["b", "ア"]
+    assert files.all_ascii(pa.array(["a", None])) and files.all_ascii(pa.array([], pa.string())) and not files.all_ascii(column)
+
+
+def test_encodings_whose_ascii_bytes_mean_other_characters(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("x\n能力\nabc\n".encode("iso2022_jp"))
+    assert sorted(r.x for r in files.read_csv(spark, str(tmp_path / "a.csv"), encoding="iso2022_jp").collect()) == ["abc", "能力"]
