@@ -487,3 +487,17 @@ def test_kendall_of_a_two_valued_column_is_never_one_group(spark, monkeypatch):
     got = correlation.corr_kendall(spark.createDataFrame(rows), ["flag", "x"], band_cells=100).toPandas().set_index(["col_a", "col_b"])
     assert math.isclose(got.loc[("flag", "x"), "tau_b"], _tau_b_brute(rows["flag"].to_numpy(), rows["x"].to_numpy()), abs_tol=1e-12)
     assert largest[0] < 300
+
+
+def test_sums_over_rows_match_all_pairs(spark):
+    # Made-up points on a coarse grid, so that some coincide and some lie equally near to two centres.
+    rng = np.random.default_rng(4)
+    points, labels = rng.integers(-3, 4, (500, 2)).astype(float), rng.integers(0, 3, 500)
+    rows = spark.createDataFrame([(*map(float, p), str(x)) for p, x in zip(points, labels)], "_z0 double, _z1 double, _label string").repartition(5)
+    apart = np.linalg.norm(points[:40, None] - points[None], axis=2)
+    assert np.allclose(cluster._distance_sums(rows, points[:40], ["0", "1", "2"]), np.stack([apart[:, labels == x].sum(axis=1) for x in range(3)], axis=1))
+    centers = np.array([[-1.0, 0.0], [1.0, 0.0], [50.0, 50.0]])
+    squares = ((points[:, None] - centers[None]) ** 2).sum(axis=2)
+    nearest = squares.argmin(axis=1)
+    expected = [[(nearest == k).sum(), *points[nearest == k].sum(axis=0), squares[nearest == k, k].sum()] for k in range(3)]
+    assert np.allclose(cluster._nearest_sums(rows, 2, centers), expected)
