@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from bunseki.functions import model_store as store
 from bunseki.operators import cluster, regression, trees
@@ -281,6 +282,17 @@ def test_dbscan_on_sparse_points(spark):
     assert (got.loc[[r[0] for r in rows], "label"].to_numpy() == label).all()
 
 
+def test_dbscan_shuffles_rows_instead_of_sending_all_to_every_executor(spark, tmp_path):
+    # Made-up rows at 100 points: few bytes as Parquet, many in memory.
+    spark.range(10_000).selectExpr("format_string('m%06d', id) AS _id", "id % 10 / 10D AS _z0", "id % 100 / 100D AS _z1").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    points = rows.groupBy("_z0", "_z1").agg(F.min("_id").alias("_pid"))
+    found = cluster._rows_of_points(rows, points, ["_z0", "_z1"])
+    got = found.collect()
+    assert len(got) == 10_000 and all(int(r["_id"][1:]) % 100 == int(r["_pid"][1:]) for r in got)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hierarchical_exact_on_few_points(spark, odd_dir):
     df = spark.createDataFrame([(f"r{i}", float(x), float(y)) for i, (x, y) in enumerate(
         [(0, 0), (0, 1), (5, 5), (5, 6), (10, 0), (0, 0)])], "id string, a double, b double")
