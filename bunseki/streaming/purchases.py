@@ -17,6 +17,8 @@ duplicates away, so no row is lost or applied twice.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,8 @@ from bunseki.sources.ingest import PURCHASE_LOG_SCHEMA, latest_per_key, purchase
 WATERMARK = "45 days"
 # Tasks that share the rows of one month when a batch is written.
 MONTH_FILES = 16
+# Stored changes that one task reduces to current rows.
+TASK_ROWS = 250_000
 
 
 def purchase_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -52,9 +56,14 @@ def start_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: b
 
 
 def curated_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current curated table: the latest recorded good row per transaction."""
+    """The current curated table: the latest recorded good row per transaction.
+
+    Each batch stores a transaction once, so no key is frequent and the rows can be dealt out by key before they are
+    reduced, to as many tasks as the size of the table asks for.
+    """
     changes = spark.read.parquet(f"{root}/changes").drop("batch_id")
-    return latest_per_key(changes, ["transaction_id"], "recorded_at").select(*PURCHASE_LOG_SCHEMA.fieldNames())
+    dealt = changes.repartition(max(1, math.ceil(changes.count() / TASK_ROWS)), "transaction_id")
+    return latest_per_key(dealt, ["transaction_id"], "recorded_at").select(*PURCHASE_LOG_SCHEMA.fieldNames())
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:

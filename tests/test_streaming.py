@@ -95,3 +95,19 @@ def test_a_batch_is_read_once(spark):
 
     stream._sales_batch(root)(rows.mapInArrow(counted, rows.schema), 0)
     assert count.value == 40 and stream.daily_sales_table(spark, root).agg(F.sum("sales")).first()[0] == 200
+
+
+def test_tasks_that_reduce_the_changes_keep_their_size(spark, monkeypatch):
+    # Made-up purchases; the second batch corrects every one of them.
+    monkeypatch.setattr(stream, "TASK_ROWS", 500, raising=False)
+    root = tempfile.mkdtemp(prefix="curated-")
+    rows = spark.range(10_000).selectExpr(
+        "concat('T', id) AS transaction_id", "'C1' AS customer_id", "timestamp_ntz'2024-01-01 10:00:00' AS purchased_at",
+        "timestamp_ntz'2024-01-01 10:05:00' AS recorded_at", "'A' AS store", "'x' AS product_category", "'p' AS product_name", "1L AS quantity",
+        "5L AS unit_price", "5L AS total_amount", "'cash' AS payment_method")
+    apply = stream._ingest_batch(root)
+    apply(rows, 0)
+    apply(rows.withColumn("recorded_at", F.expr("recorded_at + interval 1 day")).withColumn("total_amount", F.lit(4).cast("long")), 1)
+    tasks = stream.curated_table(spark, root).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("total_amount").alias("sales")).collect()
+    assert sum(t["n"] for t in tasks) == 10_000 and sum(t["sales"] for t in tasks) == 40_000
+    assert max(t["n"] for t in tasks) < 500
